@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for queries whose result can be stated exactly."""
+
+ORACLE_SQL: dict[str, str] = {}
