@@ -19,6 +19,10 @@ INT32_MAX = 2147483647
 _SPREAD = [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
            (2, 0x3333333333333333), (1, 0x5555555555555555)]
 
+# The inverse sequence: gather every other bit back into the low 32 bits.
+_COMPACT = [(1, 0x3333333333333333), (2, 0x0F0F0F0F0F0F0F0F), (4, 0x00FF00FF00FF00FF),
+            (8, 0x0000FFFF0000FFFF), (16, 0x00000000FFFFFFFF)]
+
 ASCII_SPACE = " \t\r\n"
 
 
@@ -35,9 +39,9 @@ def _spread(v: Column) -> Column:
 
 def _compact(v: Column) -> Column:
     v = v.bitwiseAND(F.lit(0x5555555555555555))
-    for shift, mask in reversed(_SPREAD[:-1]):
+    for shift, mask in _COMPACT:
         v = v.bitwiseOR(F.shiftright(v, shift)).bitwiseAND(F.lit(mask))
-    return v.bitwiseOR(F.shiftright(v, 16)).bitwiseAND(F.lit(0xFFFFFFFF))
+    return v
 
 
 def z_order(row, col) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.operators import archive, layout
@@ -108,8 +108,6 @@ def approx_range_bounds_job(spark: SparkSession, tables_dir: str, n: int = 5) ->
            .agg(F.min(F.struct("image_id", "zkey")).alias("lo"),
                 F.max(F.struct("image_id", "zkey")).alias("hi"),
                 F.count(F.lit(1)).alias("rows")))
-    from pyspark.sql import Window
-
     return per.select(
         (F.row_number().over(Window.orderBy("lo")) - 1).cast("int").alias("range_id"),
         F.col("lo.image_id").alias("low_image_id"), F.col("lo.zkey").alias("low_zkey"),
@@ -164,3 +162,111 @@ def fetch_tiles(tiles: DataFrame):
 def visit_all_tiles_job(spark: SparkSession, tables_dir: str, fn=None) -> DataFrame:
     """Run ``fn`` on every record on the executors; rows and bytes visited."""
     return visit(_tiles(spark, tables_dir), fn)
+
+
+# Reference SQL (DuckDB, tables as views by name): what each job returns.
+
+TILE_COUNT_SQL = r"""
+SELECT count(*) AS n FROM tiles
+"""
+
+RECORDS_PER_KEY_SQL = r"""
+SELECT image_id, zkey, count(*) AS n, count(DISTINCT payload) AS n_payloads
+FROM tiles GROUP BY image_id, zkey
+"""
+
+KEY_10_RECORDS_SQL = r"""
+SELECT image_id, zkey, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM tiles WHERE zkey = 10
+"""
+
+TILE_MANIFEST_SQL = r"""
+SELECT image_id, zkey, format, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM tiles
+"""
+
+PAYLOAD_DESCRIPTORS_SQL = r"""
+SELECT octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM tiles
+"""
+
+IMAGE_SUMMARY_SQL = r"""
+SELECT image_id, count(*) AS rows, count(DISTINCT zkey) AS keys,
+       sum(octet_length(payload)) AS total_bytes, min(zkey) AS min_zkey, max(zkey) AS max_zkey,
+       coalesce(list_sort(list_distinct(list(format) FILTER (WHERE format IS NOT NULL))), [])
+         AS formats
+FROM tiles GROUP BY image_id
+"""
+
+FORMAT_SUMMARY_SQL = r"""
+SELECT t.format, f.format IS NOT NULL AS known, f.extension, f.lossy, t.rows, t.total_bytes
+FROM (SELECT format, count(*) AS rows, sum(octet_length(payload)) AS total_bytes
+      FROM tiles GROUP BY format) t
+LEFT JOIN tile_formats f ON t.format = f.format
+"""
+
+TOP_IMAGES_SQL = r"""
+SELECT rank, image_id, total_bytes, rows FROM (
+  SELECT row_number() OVER (ORDER BY total_bytes DESC, image_id) AS rank, *
+  FROM (SELECT image_id, sum(octet_length(payload)) AS total_bytes, count(*) AS rows
+        FROM tiles GROUP BY image_id))
+WHERE rank <= 10
+"""
+
+REPEATED_KEYS_SQL = r"""
+SELECT image_id, zkey, count(*) AS n_rows, count(DISTINCT payload) AS n_payloads,
+       bool_and(tile_row IS NULL AND tile_col IS NULL AND grid_rows IS NULL
+                AND grid_cols IS NULL AND width IS NULL AND height IS NULL
+                AND channels IS NULL AND format IS NULL) AS legacy
+FROM tiles GROUP BY image_id, zkey HAVING count(*) > 1
+"""
+
+SHARED_PAYLOADS_SQL = r"""
+SELECT md5(payload) AS payload_md5, octet_length(payload) AS n_bytes,
+       count(DISTINCT (image_id, zkey)) AS n_keys, count(*) AS n_rows
+FROM tiles GROUP BY payload HAVING count(DISTINCT (image_id, zkey)) >= 2
+"""
+
+DECODED_KEYS_SQL = r"""
+SELECT DISTINCT image_id, zkey, list_sum([((zkey >> (2 * i + 1)) & 1) << i for i in range(31)])::BIGINT AS tile_row, list_sum([((zkey >> (2 * i)) & 1) << i for i in range(32)])::BIGINT AS tile_col
+FROM tiles WHERE zkey >= 0
+"""
+
+CELL_KEYS_SQL = r"""
+SELECT DISTINCT tile_row, tile_col, list_sum([(((tile_row::BIGINT >> i) & 1) << (2 * i + 1)) | (((tile_col::BIGINT >> i) & 1) << (2 * i)) for i in range(31)])::BIGINT AS zkey
+FROM tiles WHERE tile_row IS NOT NULL AND tile_col IS NOT NULL
+"""
+
+REGION_TILES_SQL = r"""
+SELECT image_id, zkey, tile_row, tile_col, n_bytes, payload_md5 FROM (
+  SELECT image_id, zkey, list_sum([((zkey >> (2 * i + 1)) & 1) << i for i in range(31)])::BIGINT AS tile_row, list_sum([((zkey >> (2 * i)) & 1) << i for i in range(32)])::BIGINT AS tile_col, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5
+  FROM tiles WHERE zkey >= 0)
+WHERE tile_row BETWEEN 2 AND 5 AND tile_col BETWEEN 1 AND 6
+"""
+
+GRID_COVERAGE_SQL = r"""
+SELECT image_id,
+  CASE WHEN ok THEN 'ok' ELSE 'inconsistent' END AS status,
+  CASE WHEN ok THEN gr END AS grid_rows, CASE WHEN ok THEN gc END AS grid_cols,
+  CASE WHEN ok THEN gr::BIGINT * gc END AS expected,
+  CASE WHEN ok THEN present END AS present,
+  CASE WHEN ok THEN gr::BIGINT * gc - present END AS missing
+FROM (
+  SELECT image_id, min(grid_rows) AS gr, min(grid_cols) AS gc,
+         min(grid_rows) = max(grid_rows) AND min(grid_cols) = max(grid_cols) AS ok,
+         count(DISTINCT CASE WHEN tile_row BETWEEN 0 AND grid_rows - 1
+                              AND tile_col BETWEEN 0 AND grid_cols - 1
+                             THEN (tile_row, tile_col) END) AS present
+  FROM tiles WHERE grid_rows IS NOT NULL AND grid_cols IS NOT NULL GROUP BY image_id)
+"""
+
+TILE_BAG_SQL = r"""
+SELECT 'tiles' AS source, image_id, zkey, format, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM tiles
+UNION ALL
+SELECT 'tile_log' AS source, image_id, zkey, format, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM tile_log
+"""
+
+STORED_TILES_SQL = r"""
+SELECT image_id, zkey, format, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM tiles
+"""
+
+VISIT_TOTALS_SQL = r"""
+SELECT count(*) AS n_rows, coalesce(sum(octet_length(payload)), 0) AS total_bytes FROM tiles
+"""

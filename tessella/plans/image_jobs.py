@@ -190,3 +190,142 @@ def split_images_to_tile_files_job(spark: SparkSession, tables_dir: str) -> Data
     out_root = work_dir(spark, "split_to_files")
     return split_images_to_tile_files(read_table(spark, tables_dir, "split_requests"),
                                       _images(spark, tables_dir), out_root)
+
+
+# Reference SQL (DuckDB, tables as views by name): what each job returns.
+
+IMAGE_CHECKS_SQL = r"""
+SELECT image_id, status, width, height, channels,
+       CASE WHEN status = 'ok' THEN md5(pixels) END AS pixels_md5
+FROM (SELECT *, CASE WHEN width <= 0 OR height <= 0 THEN 'undecodable'
+                     WHEN channels NOT IN (1, 3, 4)
+                       OR octet_length(pixels) <> width::BIGINT * height * channels
+                     THEN 'bad_layout' ELSE 'ok' END AS status FROM (SELECT DISTINCT ON (image_id) * FROM images))
+"""
+
+REQUEST_CHECKS_SQL = r"""
+SELECT request_id, image_id, status, format FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id))
+"""
+
+CROP_REPORT_SQL = r"""
+SELECT request_id, image_id, width // grid_cols AS tile_width, height // grid_rows AS tile_height,
+  width % grid_cols AS dropped_cols, height % grid_rows AS dropped_rows,
+  (width % grid_cols)::BIGINT * height + (height % grid_rows)::BIGINT * width
+    - (width % grid_cols)::BIGINT * (height % grid_rows) AS dropped_pixels
+FROM (SELECT * FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id)) WHERE status IN ('ok', 'bad_format'))
+"""
+
+GRID_CELLS_SQL = r"""
+SELECT request_id, image_id, tile_row, tile_col, list_sum([(((tile_row::BIGINT >> i) & 1) << (2 * i + 1)) | (((tile_col::BIGINT >> i) & 1) << (2 * i)) for i in range(31)])::BIGINT AS zkey,
+  tile_col * tile_width AS x0, tile_row * tile_height AS y0, tile_width, tile_height
+FROM (SELECT u.*, r.tile_row::INT AS tile_row, c.tile_col::INT AS tile_col,
+     (u.width // u.grid_cols)::INT AS tile_width, (u.height // u.grid_rows)::INT AS tile_height
+   FROM (SELECT * FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id)) WHERE status IN ('ok', 'bad_format')) u, range(u.grid_rows) r(tile_row), range(u.grid_cols) c(tile_col))
+"""
+
+RAW_TILES_SQL = r"""
+SELECT request_id, image_id, list_sum([(((tile_row::BIGINT >> i) & 1) << (2 * i + 1)) | (((tile_col::BIGINT >> i) & 1) << (2 * i)) for i in range(31)])::BIGINT AS zkey, tile_row, tile_col, tile_width AS width,
+  tile_height AS height, channels, tile_width * tile_height * channels AS n_bytes,
+  md5(unhex((SELECT string_agg(substr(hex(pixels),
+      2 * (((tile_row * tile_height + j)::BIGINT * width + tile_col * tile_width) * channels) + 1,
+      2 * tile_width * channels), '' ORDER BY j)
+   FROM range(tile_height) t(j)))) AS pixels_md5
+FROM (SELECT u.*, r.tile_row::INT AS tile_row, c.tile_col::INT AS tile_col,
+     (u.width // u.grid_cols)::INT AS tile_width, (u.height // u.grid_rows)::INT AS tile_height
+   FROM (SELECT * FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id)) WHERE status IN ('ok', 'bad_format')) u, range(u.grid_rows) r(tile_row), range(u.grid_cols) c(tile_col))
+"""
+
+PROBED_TILES_SQL = r"""
+SELECT image_id, (width // 4) * (height // 4) * channels AS n_bytes,
+  md5(unhex((SELECT string_agg(substr(hex(pixels),
+      2 * (((3 * (height // 4) + j)::BIGINT * width) * channels) + 1,
+      2 * (width // 4) * channels), '' ORDER BY j) FROM range(height // 4) t(j)))) AS tile_md5
+FROM (SELECT DISTINCT ON (image_id) * FROM images) WHERE width >= 4 AND height >= 4
+"""
+
+ARCHIVED_SPLITS_SQL = r"""
+SELECT request_id, image_id, list_sum([(((tile_row::BIGINT >> i) & 1) << (2 * i + 1)) | (((tile_col::BIGINT >> i) & 1) << (2 * i)) for i in range(31)])::BIGINT AS zkey, tile_row, tile_col, tile_width AS width,
+  tile_height AS height, CASE WHEN format = 'jpg' AND channels = 4 THEN 3 ELSE channels END
+    AS channels, format
+FROM (SELECT u.*, r.tile_row::INT AS tile_row, c.tile_col::INT AS tile_col,
+     (u.width // u.grid_cols)::INT AS tile_width, (u.height // u.grid_rows)::INT AS tile_height
+   FROM (SELECT * FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id)) WHERE status IN ('ok', 'bad_format')) u, range(u.grid_rows) r(tile_row), range(u.grid_cols) c(tile_col)) WHERE status = 'ok'
+"""
+
+SPLIT_FILES_SQL = r"""
+WITH chosen AS (
+  SELECT arg_max(request_id, (requested_at, request_id)) AS request_id
+  FROM (SELECT * FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id)) WHERE status IN ('ok', 'bad_format')) WHERE out_prefix IS NOT NULL GROUP BY image_id, out_prefix)
+SELECT request_id, out_prefix || image_id || '/' || list_sum([(((tile_row::BIGINT >> i) & 1) << (2 * i + 1)) | (((tile_col::BIGINT >> i) & 1) << (2 * i)) for i in range(31)])::BIGINT || '_img.png' AS path, image_id,
+  list_sum([(((tile_row::BIGINT >> i) & 1) << (2 * i + 1)) | (((tile_col::BIGINT >> i) & 1) << (2 * i)) for i in range(31)])::BIGINT AS zkey, tile_row, tile_col, tile_width AS width, tile_height AS height, channels,
+  md5(unhex((SELECT string_agg(substr(hex(pixels),
+      2 * (((tile_row * tile_height + j)::BIGINT * width + tile_col * tile_width) * channels) + 1,
+      2 * tile_width * channels), '' ORDER BY j)
+   FROM range(tile_height) t(j)))) AS pixels_md5
+FROM (SELECT u.*, r.tile_row::INT AS tile_row, c.tile_col::INT AS tile_col,
+     (u.width // u.grid_cols)::INT AS tile_width, (u.height // u.grid_rows)::INT AS tile_height
+   FROM (SELECT * FROM (SELECT r.*, i.width, i.height, i.channels, i.pixels, CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END AS format,
+   CASE WHEN i.image_id IS NULL THEN 'unknown_image'
+        WHEN i.width <= 0 THEN 'undecodable_image'
+        WHEN r.grid_rows IS NULL OR r.grid_cols IS NULL OR r.grid_rows < 1 OR r.grid_cols < 1
+          THEN 'bad_grid'
+        WHEN r.grid_rows > i.height OR r.grid_cols > i.width THEN 'grid_too_fine'
+        WHEN CASE WHEN tile_format IS NULL THEN 'jpg' WHEN lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) = 'jpeg' THEN 'jpg' ELSE lower(trim(tile_format, ' ' || chr(9) || chr(13) || chr(10))) END NOT IN ('jpg', 'png', 'raw') THEN 'bad_format'
+        ELSE 'ok' END AS status
+   FROM split_requests r LEFT JOIN (SELECT DISTINCT ON (image_id) * FROM images) i USING (image_id)) WHERE status IN ('ok', 'bad_format')) u, range(u.grid_rows) r(tile_row), range(u.grid_cols) c(tile_col)) WHERE request_id IN (SELECT request_id FROM chosen)
+"""
+
+DUPLICATE_IMAGES_SQL = r"""
+SELECT md5(pixels) AS pixels_md5, width, height, channels, count(DISTINCT image_id) AS n_images,
+       list_sort(list_distinct(list(image_id))) AS image_ids
+FROM (SELECT DISTINCT ON (image_id) * FROM images WHERE width > 0)
+GROUP BY pixels, width, height, channels HAVING count(DISTINCT image_id) >= 2
+"""

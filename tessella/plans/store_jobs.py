@@ -127,3 +127,124 @@ def compact_store(spark: SparkSession, table_path: str, n: int | None = None) ->
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table.commit(layout.range_partition(table.read(), n))
     return table.read()
+
+
+# Reference SQL (DuckDB, tables as views by name): what each job returns.
+
+GET_ANSWERS_SQL = r"""
+SELECT r.request_id, r.image_id, r.zkey,
+  CASE WHEN r.zkey IS NULL THEN 'bad_request' WHEN s.seq IS NOT NULL THEN 'hit' ELSE 'miss' END
+    AS status,
+  s.seq, s.n_bytes, s.payload_md5
+FROM (SELECT *, CASE WHEN image_id IS NOT NULL
+        AND regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
+        AND length(ltrim(ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+'), '0')) <= 10
+        AND ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::HUGEINT <= 2147483647
+      THEN ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::BIGINT END AS zkey
+   FROM get_requests) r LEFT JOIN (SELECT image_id, zkey, min(seq) AS seq,
+          arg_min(octet_length(payload), seq) AS n_bytes, arg_min(md5(payload), seq) AS payload_md5
+   FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647) GROUP BY image_id, zkey) s ON r.image_id = s.image_id AND r.zkey = s.zkey
+"""
+
+HIT_RATES_SQL = r"""
+SELECT client, day, count(*) AS requests, count(*) FILTER (WHERE status = 'hit') AS hits,
+  count(*) FILTER (WHERE status = 'miss') AS misses,
+  count(*) FILTER (WHERE status = 'bad_request') AS bad_requests,
+  CASE WHEN count(*) FILTER (WHERE status <> 'bad_request') > 0 THEN
+    (count(*) FILTER (WHERE status = 'hit'))::DOUBLE
+      / count(*) FILTER (WHERE status <> 'bad_request') END AS hit_rate
+FROM (SELECT r.client, CAST(r.requested_at AS DATE) AS day,
+        CASE WHEN r.zkey IS NULL THEN 'bad_request' WHEN s.seq IS NOT NULL THEN 'hit'
+             ELSE 'miss' END AS status
+      FROM (SELECT *, CASE WHEN image_id IS NOT NULL
+        AND regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
+        AND length(ltrim(ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+'), '0')) <= 10
+        AND ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::HUGEINT <= 2147483647
+      THEN ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::BIGINT END AS zkey
+   FROM get_requests) r LEFT JOIN (SELECT image_id, zkey, min(seq) AS seq,
+          arg_min(octet_length(payload), seq) AS n_bytes, arg_min(md5(payload), seq) AS payload_md5
+   FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647) GROUP BY image_id, zkey) s ON r.image_id = s.image_id AND r.zkey = s.zkey)
+GROUP BY client, day
+"""
+
+REQUESTED_RECORDS_SQL = r"""
+SELECT r.request_id, r.image_id, r.zkey, octet_length(t.payload) AS n_bytes,
+       md5(t.payload) AS payload_md5
+FROM (SELECT *, CASE WHEN image_id IS NOT NULL
+        AND regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
+        AND length(ltrim(ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+'), '0')) <= 10
+        AND ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::HUGEINT <= 2147483647
+      THEN ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::BIGINT END AS zkey
+   FROM get_requests) r JOIN tiles t ON r.image_id = t.image_id AND r.zkey = t.zkey
+WHERE r.zkey IS NOT NULL
+"""
+
+LATEST_PUTS_SQL = r"""
+SELECT image_id, zkey, max(seq) AS seq, arg_max({'f': format}, seq).f AS format,
+       arg_max(octet_length(payload), seq) AS n_bytes, arg_max(md5(payload), seq) AS payload_md5,
+       count(*) AS puts
+FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647) GROUP BY image_id, zkey
+"""
+
+STATE_AS_OF_SQL = r"""
+SELECT image_id, zkey, min(seq) AS seq, arg_min(octet_length(payload), seq) AS n_bytes,
+       arg_min(md5(payload), seq) AS payload_md5, count(*) AS puts
+FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647) WHERE put_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+GROUP BY image_id, zkey
+"""
+
+DEDUPED_LOG_SQL = r"""
+SELECT seq, any_value(image_id) AS image_id, any_value(zkey) AS zkey,
+       any_value(put_at) AS put_at, any_value(format) AS format, any_value(client) AS client,
+       any_value(octet_length(payload)) AS n_bytes, any_value(md5(payload)) AS payload_md5,
+       count(*) AS copies
+FROM tile_log GROUP BY seq
+"""
+
+CLIENT_SUMMARY_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM tile_log),
+r AS (SELECT *, max(put_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS prev_max FROM d),
+c AS (SELECT client, count(*) AS distinct_puts,
+        count(*) FILTER (WHERE zkey IS NULL OR zkey NOT BETWEEN 0 AND 2147483647
+                         OR image_id IS NULL) AS invalid_keys,
+        sum(octet_length(payload)) AS bytes,
+        count(*) FILTER (WHERE put_at < prev_max) AS late
+      FROM r GROUP BY client),
+a AS (SELECT client, count(*) AS rows FROM tile_log GROUP BY client)
+SELECT a.client, a.rows, c.distinct_puts, a.rows - c.distinct_puts AS replays, c.invalid_keys,
+       c.bytes, c.late
+FROM a JOIN c USING (client)
+"""
+
+UNKNOWN_IMAGE_PUTS_SQL = r"""
+SELECT image_id, count(*) AS puts, count(DISTINCT zkey) AS keys, min(seq) AS first_seq,
+       max(seq) AS last_seq
+FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647) p WHERE NOT EXISTS (SELECT 1 FROM tiles t WHERE t.image_id = p.image_id)
+GROUP BY image_id
+"""
+
+DAILY_GROWTH_SQL = r"""
+WITH p AS (SELECT *, CAST(put_at AS DATE) AS day FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647)),
+f AS (SELECT arg_min(day, seq) AS day FROM p GROUP BY image_id, zkey)
+SELECT d.day, d.puts, d.bytes, coalesce(n.new_keys, 0) AS new_keys
+FROM (SELECT day, count(*) AS puts, sum(octet_length(payload)) AS bytes FROM p GROUP BY day) d
+LEFT JOIN (SELECT day, count(*) AS new_keys FROM f GROUP BY day) n USING (day)
+"""
+
+MERGED_ARCHIVE_SQL = r"""
+WITH latest AS (SELECT image_id, zkey, max(seq) AS seq, arg_max({'f': format}, seq).f AS format,
+                  arg_max(payload, seq) AS payload FROM (SELECT DISTINCT ON (seq) * FROM tile_log
+   WHERE image_id IS NOT NULL AND zkey BETWEEN 0 AND 2147483647) GROUP BY image_id, zkey)
+SELECT image_id, zkey, 'archive' AS origin, NULL::BIGINT AS seq, format, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5
+FROM tiles t WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.image_id = t.image_id
+                                AND l.zkey = t.zkey)
+UNION ALL
+SELECT image_id, zkey, 'put' AS origin, seq, format, octet_length(payload) AS n_bytes, md5(payload) AS payload_md5 FROM latest
+"""

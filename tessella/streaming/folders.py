@@ -55,3 +55,24 @@ def incremental_folder_ingest_job(spark: SparkSession, tables_dir: str,
     ingest_stream(stream_table(spark, tables_dir, "tile_files"), root, out, f"{out}/checkpoint")
     return read_ingested(spark, out).select("path", "image_id", "zkey", "n_bytes",
                                             "payload_md5")
+
+
+# Reference SQL (DuckDB, tables as views by name): what each job returns.
+
+INGESTED_FILES_SQL = r"""
+SELECT path, image_id, ktext::BIGINT AS zkey, octet_length(content)::BIGINT AS n_bytes,
+  md5(content) AS payload_md5
+FROM (SELECT *, regexp_extract(name, '^([+-]?[0-9]+)_', 1) AS ktext,
+     CASE WHEN regexp_extract(name, '^([+-]?[0-9]+)_', 1) = '' THEN 'bad_name'
+          WHEN length(ltrim(ltrim(ltrim(regexp_extract(name, '^([+-]?[0-9]+)_', 1), '+'), '-'),
+                      '0')) > 18
+            OR regexp_extract(name, '^([+-]?[0-9]+)_', 1)::HUGEINT
+               NOT BETWEEN -2147483648 AND 2147483647 THEN 'out_of_range'
+          ELSE 'stored' END AS status
+   FROM (SELECT *, regexp_extract(path, '^file:/srv/tilesets/([^/]+)/[^/]+$', 1) AS image_id,
+     regexp_extract(path, '([^/]*)$', 1) AS name
+   FROM tile_files
+   WHERE regexp_full_match(path, 'file:/srv/tilesets/[^/]+/[^/]+') AND length > 0
+     AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+     AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.'))) WHERE ends_with(name, '.png') AND status = 'stored'
+"""
