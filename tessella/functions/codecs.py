@@ -123,6 +123,12 @@ def ensure_codecs(spark: SparkSession) -> None:
         _registered.add(key)
 
 
+def archive_helpers(spark: SparkSession):
+    """The JVM class with the SequenceFile archive readers and writers."""
+    ensure_codecs(spark)
+    return spark.sparkContext._jvm.tessella.codecs.TileCodecs
+
+
 def _call(name: str, *cols) -> Column:
     return F.call_function(name, *cols)
 
