@@ -29,8 +29,13 @@ def described(log: DataFrame) -> DataFrame:
 
 
 def distinct_puts(log: DataFrame) -> DataFrame:
-    """One described row per ``seq`` (replays are identical, so any copy will do)."""
-    return described(log).dropDuplicates(["seq"])
+    """One described row per ``seq``.
+
+    Replays of a seq are identical rows, so a plain ``distinct`` over the
+    descriptors keeps one per seq; it runs as a hash aggregate with map-side
+    deduplication, and only fixed-size descriptors are shuffled.
+    """
+    return described(log).distinct()
 
 
 def valid_puts(log: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def client_summary(log: DataFrame) -> DataFrame:
     """
     rows = log.groupBy("client").agg(F.count(F.lit(1)).alias("rows"))
     puts = log.select("seq", "put_at", "client", "image_id", "zkey",
-                      n_bytes().alias("n_bytes")).dropDuplicates(["seq"])
+                      n_bytes().alias("n_bytes")).distinct()
     ranked = exclusive_running(puts, "put_at", ["seq"], how="max", out="prev_max")
     per_client = (ranked.groupBy("client")
                   .agg(F.count(F.lit(1)).alias("distinct_puts"),

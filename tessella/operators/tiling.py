@@ -20,19 +20,20 @@ SUPPORTED_FORMATS = ("jpg", "png", "raw")
 
 def image_meta(images: DataFrame) -> DataFrame:
     """One metadata row per image id (repeated rows are copies); no pixel bytes."""
-    return images.select(*IMAGE_META).dropDuplicates(["image_id"])
+    return images.select(*IMAGE_META).distinct()
 
 
 def check_images(images: DataFrame) -> DataFrame:
     """Sort images into 'ok', 'undecodable' and 'bad_layout', one row per image id."""
-    one = images.dropDuplicates(["image_id"])
     w, h, ch = F.col("width"), F.col("height"), F.col("channels")
     expected = w.cast("long") * h.cast("long") * ch.cast("long")
     status = (F.when((w <= 0) | (h <= 0), "undecodable")
               .when(~ch.isin(1, 3, 4) | (F.length("pixels") != expected), "bad_layout")
               .otherwise("ok"))
-    return one.select("image_id", "origin", status.alias("status"), "width", "height",
-                      "channels", F.when(status == "ok", md5_hex("pixels")).alias("pixels_md5"))
+    # Checksums are taken before removing the repeated rows, so pixels never shuffle.
+    return images.select("image_id", "origin", status.alias("status"), "width", "height",
+                         "channels", F.when(status == "ok", md5_hex("pixels"))
+                         .alias("pixels_md5")).distinct()
 
 
 def check_requests(requests: DataFrame, images: DataFrame) -> DataFrame:
@@ -93,8 +94,11 @@ def split(requests: DataFrame, images: DataFrame) -> DataFrame:
     carry more columns, which are kept). The cut runs in the executors' JVMs;
     each image is copied once into its tiles.
     """
+    # Only requested images move; after the semi-join they are partitioned by
+    # image_id, so dropping the repeated copies adds no second pixel shuffle.
     pixels = (images.where(F.col("width") > 0)
               .select("image_id", "width", "height", "channels", "pixels")
+              .join(requests.select("image_id").distinct(), "image_id", "left_semi")
               .dropDuplicates(["image_id"]))
     wanted = requests.drop("width", "height", "channels")
     joined = wanted.join(pixels, "image_id")

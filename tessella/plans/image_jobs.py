@@ -67,7 +67,7 @@ def duplicate_source_images_job(spark: SparkSession, tables_dir: str) -> DataFra
     images = (_images(spark, tables_dir).where(F.col("width") > 0)
               .select("image_id", "width", "height", "channels",
                       F.sha2("pixels", 256).alias("cid"), md5_hex("pixels").alias("pixels_md5"))
-              .dropDuplicates(["image_id"]))
+              .distinct())
     return (images.groupBy("cid", "width", "height", "channels")
             .agg(F.first("pixels_md5").alias("pixels_md5"),
                  F.count_distinct("image_id").alias("n_images"),
