@@ -103,12 +103,12 @@ def duplicate_keys(tiles: DataFrame) -> DataFrame:
 
 def content_duplicates(tiles: DataFrame) -> DataFrame:
     """Payloads held by two or more distinct keys: candidates for content addressing."""
+    # The checksum and length are functions of the bytes, so grouping by all
+    # three gives the same groups as the bytes alone, as a hash aggregate.
     return (tiles.select(*KEY, content_id().alias("cid"), md5_hex().alias("payload_md5"),
                          n_bytes().alias("n_bytes"))
-            .groupBy("cid")
-            .agg(F.first("payload_md5").alias("payload_md5"),
-                 F.first("n_bytes").alias("n_bytes"),
-                 F.count_distinct(F.struct(*KEY)).alias("n_keys"),
+            .groupBy("cid", "payload_md5", "n_bytes")
+            .agg(F.count_distinct(F.struct(*KEY)).alias("n_keys"),
                  F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_keys") >= 2)
             .drop("cid"))
@@ -181,8 +181,9 @@ def approx_distinct_keys(tiles: DataFrame, rsd: float = 0.01, exact_below: int =
     pairs, which is cheap because such images are small; large images keep the
     sketch (relative standard deviation ``rsd``).
     """
+    # One row per image; kept so the scan that builds it runs once.
     sketch = (tiles.groupBy("image_id")
-              .agg(F.approx_count_distinct("zkey", rsd).alias("estimate")))
+              .agg(F.approx_count_distinct("zkey", rsd).alias("estimate"))).persist()
     small = sketch.where(F.col("estimate") < exact_below).select("image_id")
     exact = (tiles.select("image_id", "zkey").join(small, "image_id", "left_semi")
              .groupBy("image_id").agg(F.count_distinct("zkey").alias("exact")))
