@@ -39,6 +39,12 @@ JPEG_RESULT = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+BOUNDED_JPEG = T.StructType([
+    T.StructField("payload", T.BinaryType()),
+    T.StructField("mean_abs_error", T.DoubleType()),
+    T.StructField("quality", T.DoubleType()),
+])
+
 SPLIT_RESULT = T.ArrayType(T.StructType([
     T.StructField("tile_row", T.IntegerType()),
     T.StructField("tile_col", T.IntegerType()),
@@ -49,6 +55,7 @@ SPLIT_RESULT = T.ArrayType(T.StructType([
 FUNCTIONS = {
     "tessella_png_encode": ("PngEncode", T.BinaryType()),
     "tessella_jpeg_encode": ("JpegEncode", T.BinaryType()),
+    "tessella_jpeg_encode_bounded": ("JpegEncodeBounded", BOUNDED_JPEG),
     "tessella_image_decode": ("Decode", DECODED),
     "tessella_to_jpeg": ("ToJpeg", JPEG_RESULT),
     "tessella_pixel_mae": ("PixelMeanAbsError", T.DoubleType()),
@@ -143,6 +150,13 @@ def jpeg_encode(pixels, width, height, channels) -> Column:
     return _call("tessella_jpeg_encode", pixels, width, height, channels)
 
 
+def jpeg_encode_bounded(pixels, width, height, channels, max_error: float) -> Column:
+    """JPEG at default settings, re-encoded at higher quality only where the decoded tile's
+    mean absolute error would exceed ``max_error``: struct(payload, mean_abs_error, quality)."""
+    return _call("tessella_jpeg_encode_bounded", pixels, width, height, channels,
+                 F.lit(float(max_error)))
+
+
 def image_decode(data) -> Column:
     """Decode PNG/JPEG/BMP/GIF bytes to struct(width, height, channels, pixels); null if not an image."""
     return _call("tessella_image_decode", data)

@@ -19,7 +19,6 @@ from tessella.functions.keys import (md5_hex, n_bytes, parse_request_key, utc_da
 from tessella.operators.ordering import exclusive_running
 
 KEY = ["image_id", "zkey"]
-DESCRIBED = ["seq", "put_at", "image_id", "zkey", "format", "client", "n_bytes", "payload_md5"]
 
 
 def described(log: DataFrame) -> DataFrame:

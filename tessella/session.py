@@ -10,7 +10,6 @@ required.
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import threading
 import uuid
@@ -86,7 +85,3 @@ def ship_package(spark: SparkSession) -> None:
         sc.addPyFile(archive)
         _shipped.add(key)
 
-
-def copy_tree(src: str, dst: str) -> None:
-    """Copy a local folder (used for staging small fixtures)."""
-    shutil.copytree(src, dst)

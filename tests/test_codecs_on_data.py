@@ -45,3 +45,14 @@ def test_png_decode_matches_python_decoder(spark, tables):
         assert bytes(r["d"]["pixels"]) == px
         checked += 1
     assert checked > 100
+
+
+def test_jpeg_encoding_meets_error_bound_on_every_tile(spark, tables):
+    got = payload_jobs.encode_tiles_jpeg_job(spark, tables)
+    worst = got.agg(F.max("mean_abs_error")).first()[0]
+    assert worst <= 12
+    raw = read_table(spark, tables, "tiles").where(F.col("format") == "raw")
+    assert got.count() == raw.where(F.col("width").isNotNull()
+                                    & F.col("channels").isin(1, 3, 4)
+                                    & (F.length("payload") == F.col("width") * F.col("height")
+                                       * F.col("channels"))).count()
