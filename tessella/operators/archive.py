@@ -173,17 +173,19 @@ def grid_coverage(tiles: DataFrame) -> DataFrame:
         F.when(ok, expected - F.col("present")).alias("missing"))
 
 
-def approx_distinct_keys(tiles: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct keys per image: a HyperLogLog++ sketch, made exact for small images.
-
-    The sketch is one partial aggregate per image. Images whose estimate is
-    under ``exact_below`` are recounted exactly from their (image_id, zkey)
-    pairs, which is cheap because such images are small; large images keep the
-    sketch (relative standard deviation ``rsd``).
+def approx_distinct_keys(tiles: DataFrame, lg_k: int = 14, exact_below: int = 1000
+                         ) -> DataFrame:
+    """Distinct keys per image: an HLL sketch, made exact for small images.
+
+    The sketch (``hll_sketch_agg`` with 2^lg_k buckets, about 0.8% standard
+    error at the default) is a mergeable partial aggregate per image. Images
+    whose estimate is under ``exact_below`` are recounted exactly from their
+    (image_id, zkey) pairs, which is cheap because such images are small.
     """
     # One row per image; kept so the scan that builds it runs once.
     sketch = (tiles.groupBy("image_id")
-              .agg(F.approx_count_distinct("zkey", rsd).alias("estimate"))).persist()
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("zkey", lg_k)).alias("estimate"))
+              ).persist()
     small = sketch.where(F.col("estimate") < exact_below).select("image_id")
     exact = (tiles.select("image_id", "zkey").join(small, "image_id", "left_semi")
              .groupBy("image_id").agg(F.count_distinct("zkey").alias("exact")))
