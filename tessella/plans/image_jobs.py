@@ -157,7 +157,11 @@ def split_images_to_tile_files(requests: DataFrame, images: DataFrame, out_root:
                .select("request_id", "image_id", reason.alias("reason")))
     skipped.write.parquet(f"{out_root}/_skipped")
     cut = tiling.split(chosen, images)
-    prefix_dir = F.regexp_replace("out_prefix", r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "")
+    # The prefix, without its scheme, becomes a folder under out_root; '.' and '..'
+    # segments are encoded so no prefix can point outside it.
+    prefix_dir = F.regexp_replace(
+        F.regexp_replace("out_prefix", r"^[A-Za-z][A-Za-z0-9+.-]*:/*", ""),
+        r"(?<=^|/)(\.\.?)(?=/|$)", "%2E$1")
     rel = F.format_string("%s%s/%d_img.png", prefix_dir, safe_folder_name("image_id"),
                           F.col("zkey"))
     files = cut.select(
