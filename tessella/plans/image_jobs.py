@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tessella.functions import codecs
 from tessella.functions.keys import md5_hex, n_bytes, safe_folder_name
 from tessella.operators import layout, tiling
-from tessella.operators.delivery import write_files
-from tessella.session import local_path, read_table, work_dir
+from tessella.operators.delivery import open_target, write_files
+from tessella.session import read_table, work_dir
 
 
 def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,8 +180,10 @@ def split_images_to_tile_files(requests: DataFrame, images: DataFrame, out_root:
     back = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*_img.png").load(out_root)
             .select(F.col("path").alias("abs_path"), "content"))
-    base = "file:" + local_path(out_root).rstrip("/") + "/"
-    back = back.select(F.expr(f"substr(abs_path, {len(base) + 1})").alias("rel_path"),
+    # Listed paths are fully qualified; the part after the root's path is relative.
+    root_path = open_target(out_root)[1] + "/"
+    start = F.instr(F.col("abs_path"), root_path) + len(root_path)
+    back = back.select(F.substring("abs_path", start, 1 << 30).alias("rel_path"),
                        codecs.image_decode("content").alias("d"))
     result = (done.join(back, "rel_path", "left")
               .select("request_id", "path", "image_id", "zkey", "tile_row", "tile_col",

@@ -45,21 +45,29 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/tessella-work/{job}/{uuid.uuid4().hex}"
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
+    fs, p = _hadoop_path(spark, path)
+    fs.mkdirs(p)
     return path
 
 
-def local_path(uri: str) -> str | None:
-    """The POSIX path of a ``file:`` URI or plain path, or None for other schemes."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
+def _hadoop_path(spark: SparkSession, uri: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(uri)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_dir(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` is an existing folder, on any file system Spark can reach."""
+    fs, p = _hadoop_path(spark, uri)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_names(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the entries of folder ``uri`` (empty when it does not exist)."""
+    fs, p = _hadoop_path(spark, uri)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
 def ship_package(spark: SparkSession) -> None:
