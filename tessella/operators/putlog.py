@@ -43,10 +43,12 @@ def valid_puts(log: DataFrame) -> DataFrame:
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
-    """The log with replays removed: one full row per ``seq`` and how many copies it had."""
-    cols = [c for c in log.columns if c != "seq"]
-    return (log.groupBy("seq")
-            .agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")))
+    """The log with replays removed: one full row per ``seq`` and how many copies it had.
+
+    Replays are identical rows, so grouping by the whole row gives one group
+    per seq; copies collapse map-side before the shuffle.
+    """
+    return log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def first_per_key(puts: DataFrame) -> DataFrame:

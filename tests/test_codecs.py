@@ -40,12 +40,18 @@ def test_png_round_trip_is_exact(cspark, ch):
 def test_png_solid_colours(cspark):
     bgr = bytes([30, 20, 10]) * 64
     gray = bytes([100]) * 64
-    df = cspark.createDataFrame([(bgr, 3), (gray, 1)], "p binary, c int")
+    bgra = bytes([30, 20, 10, 40]) * 64
+    df = cspark.createDataFrame([(bgr, 3), (gray, 1), (bgra, 4)], "p binary, c int")
     out = df.select("c", codecs.image_decode(
-        codecs.png_encode("p", F.lit(8), F.lit(8), "c")).alias("d")).collect()
+        codecs.png_encode("p", F.lit(8), F.lit(8), "c")).alias("d"),
+        codecs.image_decode(codecs.jpeg_encode("p", F.lit(8), F.lit(8), "c")).alias("j")
+    ).collect()
     got = {r["c"]: bytes(r["d"]["pixels"]) for r in out}
     assert got[3][:3] == bytes([0x1E, 0x14, 0x0A])
     assert set(got[1]) == {0x64}
+    assert got[4][:4] == bytes([0x1E, 0x14, 0x0A, 0x28])
+    jpeg = {r["c"]: r["j"]["channels"] for r in out}
+    assert jpeg == {3: 3, 1: 1, 4: 3}
 
 
 @pytest.mark.parametrize("ch,out_ch", [(1, 1), (3, 3), (4, 3)])
