@@ -39,15 +39,21 @@ def apply_layout(tiles: DataFrame, layout: str, n: int) -> DataFrame:
     raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
 
 
-def write_ranges(tiles: DataFrame, path: str, n: int | None = None, mode: str = "errorifexists"
-                 ) -> str:
+def ranges_for(df: DataFrame, target_bytes: int = 512 << 20) -> int:
+    """How many key ranges give files of about ``target_bytes``, from Catalyst's size estimate."""
+    est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = est if isinstance(est, int) else int(est.toString())
+    return max(1, -(-size // target_bytes))
+
+
+def write_ranges(tiles: DataFrame, path: str, n: int | None = None, mode: str = "errorifexists",
+                 target_bytes: int = 512 << 20) -> str:
     """Write ``tiles`` as a key-clustered Parquet store: one sorted file per key range.
 
-    ``n`` defaults to ``spark.sql.shuffle.partitions``. Ranges never split a
-    key, so all rows of a key live in one file.
+    ``n`` defaults to the input's estimated size over ``target_bytes``. Ranges
+    never split a key, so all rows of a key live in one file.
     """
-    spark = tiles.sparkSession
-    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n or ranges_for(tiles, target_bytes)
     range_partition(tiles, n).write.mode(mode).parquet(path)
     return path
 

@@ -105,8 +105,7 @@ def merge_into_table(spark: SparkSession, table_path: str, log: DataFrame) -> Da
     """Upsert ``log`` into the versioned archive at ``table_path``, atomically; the new version."""
     table = VersionedTable(spark, table_path)
     merged = merge_puts(table.read(), log)
-    table.commit(layout.range_partition(merged, int(
-        spark.conf.get("spark.sql.shuffle.partitions"))))
+    table.commit(layout.range_partition(merged, layout.ranges_for(merged)))
     return table.read()
 
 
@@ -124,8 +123,8 @@ def merge_puts_into_archive_job(spark: SparkSession, tables_dir: str) -> DataFra
 def compact_store(spark: SparkSession, table_path: str, n: int | None = None) -> DataFrame:
     """Rewrite a versioned tile store into ``n`` key-range files sorted by key, atomically."""
     table = VersionedTable(spark, table_path)
-    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table.commit(layout.range_partition(table.read(), n))
+    current = table.read()
+    table.commit(layout.range_partition(current, n or layout.ranges_for(current)))
     return table.read()
 
 
