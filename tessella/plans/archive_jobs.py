@@ -164,7 +164,7 @@ def visit_all_tiles_job(spark: SparkSession, tables_dir: str, fn=None) -> DataFr
     return visit(_tiles(spark, tables_dir), fn)
 
 
-# Reference SQL (DuckDB, tables as views by name): what each job returns.
+# Expected-result SQL (DuckDB, tables as views by name): what each job returns.
 
 TILE_COUNT_SQL = r"""
 SELECT count(*) AS n FROM tiles

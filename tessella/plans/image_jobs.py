@@ -198,7 +198,7 @@ def split_images_to_tile_files_job(spark: SparkSession, tables_dir: str) -> Data
                                       _images(spark, tables_dir), out_root)
 
 
-# Reference SQL (DuckDB, tables as views by name): what each job returns.
+# Expected-result SQL (DuckDB, tables as views by name): what each job returns.
 
 IMAGE_CHECKS_SQL = r"""
 SELECT image_id, status, width, height, channels,

@@ -128,7 +128,7 @@ def compact_store(spark: SparkSession, table_path: str, n: int | None = None) ->
     return table.read()
 
 
-# Reference SQL (DuckDB, tables as views by name): what each job returns.
+# Expected-result SQL (DuckDB, tables as views by name): what each job returns.
 
 GET_ANSWERS_SQL = r"""
 SELECT r.request_id, r.image_id, r.zkey,

@@ -57,7 +57,7 @@ def incremental_folder_ingest_job(spark: SparkSession, tables_dir: str,
                                             "payload_md5")
 
 
-# Reference SQL (DuckDB, tables as views by name): what each job returns.
+# Expected-result SQL (DuckDB, tables as views by name): what each job returns.
 
 INGESTED_FILES_SQL = r"""
 SELECT path, image_id, ktext::BIGINT AS zkey, octet_length(content)::BIGINT AS n_bytes,

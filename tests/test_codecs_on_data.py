@@ -10,7 +10,7 @@ from tessella.functions import codecs
 from tessella.plans import payload_jobs
 from tessella.session import read_table
 
-from .reference_codecs import lzf_decompress, png_decode
+from .independent_codecs import lzf_decompress, png_decode
 
 
 def test_lzf_unwrap_matches_python_decoder(spark, tables):

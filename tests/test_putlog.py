@@ -17,6 +17,7 @@ T0 = datetime.datetime(2026, 3, 1)
 
 
 def put_log(spark):
+    # A put log made up for this test.
     rows = [(1, T0, "img", 10, b"AA", "raw", "a"), (2, T0, "img", 18, b"BB", "raw", "a"),
             (3, T0, "img", 10, b"CC", "raw", "b"),
             # A replay of seq 2 and puts with invalid keys.
@@ -75,6 +76,7 @@ def test_exclusive_running_max_matches_brute_force(spark):
 
 def test_client_summary_counts_late_puts(spark):
     t = [T0 + datetime.timedelta(hours=h) for h in range(5)]
+    # Puts made up for this test: seq 3 arrives after seq 2 but was sent earlier.
     rows = [(1, t[2], "i", 1, b"a", None, "x"), (2, t[4], "i", 2, b"b", None, "y"),
             (3, t[3], "i", 3, b"c", None, "x"), (3, t[3], "i", 3, b"c", None, "x"),
             (4, t[0], None, 4, b"dd", None, "y")]

@@ -15,7 +15,7 @@ from tessella.sources import tile_folders
 from tessella.sources.stores import VersionedTable
 
 from .helpers import rows_of
-from .reference_codecs import lzf_decompress
+from .independent_codecs import lzf_decompress
 
 
 def test_merge_rerun_changes_nothing(spark, tables, scratch):
