@@ -81,23 +81,20 @@ def tile_store_growth_by_day_job(spark: SparkSession, tables_dir: str) -> DataFr
 def merge_puts(archive_rows: DataFrame, log: DataFrame) -> DataFrame:
     """The archive after upserting the log: each put key holds its latest put, others unchanged.
 
-    Output rows carry ``origin`` ('put' or 'archive'), ``seq`` (null for
-    archive rows) and the full tile columns. Merging the result again with the
-    same log gives the same rows.
+    ``archive_rows`` has image_id, zkey, origin, seq, format and payload (a
+    plain archive enters with origin 'archive' and a null seq). Every key with
+    a valid put ends with one row from the put with the largest seq
+    (origin 'put'); other rows stay, repeats included. Merging the result
+    again with the same log gives the same rows.
     """
-    puts = log.where(valid_store_key()).dropDuplicates(["seq"])
+    puts = log.where(valid_store_key()).select("seq", "image_id", "zkey", "format", "payload")
     latest = (puts.groupBy("image_id", "zkey")
               .agg(F.max_by(F.struct("seq", "format", "payload"), "seq").alias("p"))
               .select("image_id", "zkey", F.lit("put").alias("origin"), "p.seq", "p.format",
                       "p.payload"))
-    keys = latest.select("image_id", "zkey")
-    untouched = (archive_rows.join(keys, ["image_id", "zkey"], "left_anti")
-                 .select("image_id", "zkey",
-                         F.coalesce(F.col("origin"), F.lit("archive")).alias("origin")
-                         if "origin" in archive_rows.columns else F.lit("archive").alias("origin"),
-                         F.col("seq") if "seq" in archive_rows.columns
-                         else F.lit(None).cast("long").alias("seq"),
-                         "format", "payload"))
+    untouched = (archive_rows.join(latest.select("image_id", "zkey"), ["image_id", "zkey"],
+                                   "left_anti")
+                 .select("image_id", "zkey", "origin", "seq", "format", "payload"))
     return untouched.unionByName(latest)
 
 
