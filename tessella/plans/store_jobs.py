@@ -129,11 +129,10 @@ def compact_store(spark: SparkSession, table_path: str, n: int | None = None) ->
 
 GET_ANSWERS_SQL = r"""
 SELECT r.request_id, r.image_id, r.zkey,
-  CASE WHEN r.zkey IS NULL THEN 'bad_request' WHEN s.seq IS NOT NULL THEN 'hit' ELSE 'miss' END
-    AS status,
+  CASE WHEN r.image_id IS NULL OR r.zkey IS NULL THEN 'bad_request'
+       WHEN s.seq IS NOT NULL THEN 'hit' ELSE 'miss' END AS status,
   s.seq, s.n_bytes, s.payload_md5
-FROM (SELECT *, CASE WHEN image_id IS NOT NULL
-        AND regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
+FROM (SELECT *, CASE WHEN regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
         AND length(ltrim(ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+'), '0')) <= 10
         AND ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::HUGEINT <= 2147483647
       THEN ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::BIGINT END AS zkey
@@ -151,10 +150,9 @@ SELECT client, day, count(*) AS requests, count(*) FILTER (WHERE status = 'hit')
     (count(*) FILTER (WHERE status = 'hit'))::DOUBLE
       / count(*) FILTER (WHERE status <> 'bad_request') END AS hit_rate
 FROM (SELECT r.client, CAST(r.requested_at AS DATE) AS day,
-        CASE WHEN r.zkey IS NULL THEN 'bad_request' WHEN s.seq IS NOT NULL THEN 'hit'
-             ELSE 'miss' END AS status
-      FROM (SELECT *, CASE WHEN image_id IS NOT NULL
-        AND regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
+        CASE WHEN r.image_id IS NULL OR r.zkey IS NULL THEN 'bad_request'
+             WHEN s.seq IS NOT NULL THEN 'hit' ELSE 'miss' END AS status
+      FROM (SELECT *, CASE WHEN regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
         AND length(ltrim(ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+'), '0')) <= 10
         AND ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::HUGEINT <= 2147483647
       THEN ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::BIGINT END AS zkey
@@ -168,8 +166,7 @@ GROUP BY client, day
 REQUESTED_RECORDS_SQL = r"""
 SELECT r.request_id, r.image_id, r.zkey, octet_length(t.payload) AS n_bytes,
        md5(t.payload) AS payload_md5
-FROM (SELECT *, CASE WHEN image_id IS NOT NULL
-        AND regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
+FROM (SELECT *, CASE WHEN regexp_full_match(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '\+?[0-9]+')
         AND length(ltrim(ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+'), '0')) <= 10
         AND ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::HUGEINT <= 2147483647
       THEN ltrim(trim(key_text, ' ' || chr(9) || chr(13) || chr(10)), '+')::BIGINT END AS zkey

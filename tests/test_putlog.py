@@ -48,10 +48,11 @@ def test_answers_hit_miss_and_bad(spark):
         [(1, T0, "img", "0010", "c"), (2, T0, "img", "99", "c"), (3, T0, "IMG", "10", "c"),
          (4, T0, None, "10", "c"), (5, T0, "img", "ten", "c")],
         "request_id long, requested_at timestamp, image_id string, key_text string, client string")
-    got = {r["request_id"]: (r["status"], r["seq"])
+    got = {r["request_id"]: (r["status"], r["zkey"], r["seq"])
            for r in putlog.answer_gets(reqs, put_log(spark)).collect()}
-    assert got == {1: ("hit", 1), 2: ("miss", None), 3: ("miss", None), 4: ("bad_request", None),
-                   5: ("bad_request", None)}
+    # A request with no image is bad but still reports the key it asked for.
+    assert got == {1: ("hit", 10, 1), 2: ("miss", 99, None), 3: ("miss", 10, None),
+                   4: ("bad_request", 10, None), 5: ("bad_request", None, None)}
 
 
 def test_dedupe_counts_copies(spark):
