@@ -131,8 +131,9 @@ def md5_hex(payload="payload") -> Column:
 
 
 def content_id(payload="payload") -> Column:
-    """SHA-256 of the bytes: equality of content without shuffling the bytes themselves."""
-    return F.sha2(_col(payload), 256)
+    """SHA-256 of the bytes as 32 raw bytes: equality of content without shuffling the
+    bytes themselves."""
+    return F.unhex(F.sha2(_col(payload), 256))
 
 
 def utc_day(ts) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions import codecs
-from tessella.functions.keys import md5_hex, n_bytes, safe_folder_name
+from tessella.functions.keys import content_id, md5_hex, n_bytes, safe_folder_name
 from tessella.operators import layout, tiling
 from tessella.operators.delivery import open_target, write_files
 from tessella.session import read_table, work_dir
@@ -66,7 +66,7 @@ def duplicate_source_images_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Groups of decodable images with identical pixels under different ids."""
     images = (_images(spark, tables_dir).where(F.col("width") > 0)
               .select("image_id", "width", "height", "channels",
-                      F.sha2("pixels", 256).alias("cid"), md5_hex("pixels").alias("pixels_md5"))
+                      content_id("pixels").alias("cid"), md5_hex("pixels").alias("pixels_md5"))
               .distinct())
     return (images.groupBy("cid", "width", "height", "channels")
             .agg(F.first("pixels_md5").alias("pixels_md5"),
