@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessella.operators import archive, putlog
@@ -93,3 +95,18 @@ def test_positions_are_dense_and_ordered(spark):
     got = sorted((r["position"], r["k"]) for r in with_positions(df).collect())
     assert [p for p, _ in got] == list(range(1, 1001))
     assert [k for _, k in got] == list(range(1000))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+                          st.integers(-50, 50)), min_size=1, max_size=120),
+       st.integers(1, 9))
+def test_running_scan_property(spark, rows, chunks):
+    """Any data, any chunk count: the two-level scan equals the per-group brute force."""
+    data = [(i, g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, g string, v long")
+    got = {r["seq"]: r["running"] for r in
+           exclusive_running(df, "v", ["seq"], groups=["g"], how="min", chunks=chunks).collect()}
+    for s, g, _ in data:
+        prior = [v for s2, g2, v in data if s2 < s and g2 == g]
+        assert got[s] == (min(prior) if prior else None)
