@@ -141,12 +141,16 @@ def client_summary(log: DataFrame) -> DataFrame:
 
 
 def unknown_image_puts(log: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Images that receive valid puts but have no record in the archive."""
+    """Images that receive valid puts but have no record in the archive.
+
+    Puts are summarised per image first (map-side partial aggregates), so the
+    anti-join compares one row per image and a hot image is no hot partition.
+    """
     known = tiles.select("image_id").distinct()
-    return (valid_puts(log).join(known, "image_id", "left_anti")
-            .groupBy("image_id")
-            .agg(F.count(F.lit(1)).alias("puts"), F.count_distinct("zkey").alias("keys"),
-                 F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+    per_image = (valid_puts(log).groupBy("image_id")
+                 .agg(F.count(F.lit(1)).alias("puts"), F.count_distinct("zkey").alias("keys"),
+                      F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+    return per_image.join(known, "image_id", "left_anti")
 
 
 def growth_by_day(log: DataFrame) -> DataFrame:
