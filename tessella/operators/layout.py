@@ -23,6 +23,25 @@ def range_partition(tiles: DataFrame, n: int) -> DataFrame:
     return tiles.repartitionByRange(n, *KEY).sortWithinPartitions(*KEY)
 
 
+def sampled_range_bounds(tiles: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` contiguous key ranges chosen from a sample of the keys, with their
+    smallest and largest key and row count, numbered in key order.
+
+    Only the key columns are range-partitioned; payloads never move.
+    """
+    keys = tiles.select(*KEY)
+    ranged = keys.repartitionByRange(n, *KEY).withColumn("_part", F.spark_partition_id())
+    per = (ranged.groupBy("_part")
+           .agg(F.min(F.struct(*KEY)).alias("lo"), F.max(F.struct(*KEY)).alias("hi"),
+                F.count(F.lit(1)).alias("rows")))
+    # One row per range: at most n rows.
+    return per.select(
+        (F.row_number().over(Window.orderBy("lo")) - 1).cast("int").alias("range_id"),
+        F.col("lo.image_id").alias("low_image_id"), F.col("lo.zkey").alias("low_zkey"),
+        F.col("hi.image_id").alias("high_image_id"), F.col("hi.zkey").alias("high_zkey"),
+        "rows")
+
+
 def sort_tiles(tiles: DataFrame) -> DataFrame:
     """A global ascending key order (range exchange plus a sort inside each range)."""
     return tiles.orderBy(*KEY)

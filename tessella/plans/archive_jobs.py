@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import archive, layout
@@ -101,18 +101,7 @@ def approx_range_bounds_job(spark: SparkSession, tables_dir: str, n: int = 5) ->
 
     Only the key columns are range-partitioned; payloads never move.
     """
-    keys = _tiles(spark, tables_dir).select("image_id", "zkey")
-    ranged = keys.repartitionByRange(n, "image_id", "zkey").withColumn(
-        "_part", F.spark_partition_id())
-    per = (ranged.groupBy("_part")
-           .agg(F.min(F.struct("image_id", "zkey")).alias("lo"),
-                F.max(F.struct("image_id", "zkey")).alias("hi"),
-                F.count(F.lit(1)).alias("rows")))
-    return per.select(
-        (F.row_number().over(Window.orderBy("lo")) - 1).cast("int").alias("range_id"),
-        F.col("lo.image_id").alias("low_image_id"), F.col("lo.zkey").alias("low_zkey"),
-        F.col("hi.image_id").alias("high_image_id"), F.col("hi.zkey").alias("high_zkey"),
-        "rows")
+    return layout.sampled_range_bounds(_tiles(spark, tables_dir), n)
 
 
 def union_tile_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
