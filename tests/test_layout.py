@@ -69,3 +69,19 @@ def test_fetch_in_order_holds_one_partition_at_a_time(spark, tables):
     assert keys == sorted(keys) and len(keys) == tiles.count()
     ranked = archive_jobs.fetch_tiles_in_order_job(spark, tables).orderBy("position").collect()
     assert [_key(r) for r in ranked] == keys
+
+
+def test_region_query_pushes_key_range_to_scan(spark, tables):
+    plan = archive_jobs.region_tile_query_job(spark, tables)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "GreaterThanOrEqual(zkey,9)" in plan and "LessThanOrEqual(zkey,54)" in plan
+
+
+def test_command_line_runner_writes_results(spark, tables, scratch):
+    from tessella.__main__ import main
+
+    out = os.path.join(scratch, "top")
+    main(["plans.archive_jobs.top_images_by_bytes_job", tables, "--out", out])
+    got = spark.read.parquet(out).orderBy("rank").collect()
+    want = archive_jobs.top_images_by_bytes_job(spark, tables).orderBy("rank").collect()
+    assert got == want and len(got) == 10
