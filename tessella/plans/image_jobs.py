@@ -23,8 +23,9 @@ def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_images_checked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded images sorted into 'ok', 'undecodable' and 'bad_layout'; bad ones quarantined."""
-    checked = tiling.check_images(_images(spark, tables_dir)).persist()
     out = work_dir(spark, "images_checked")
+    tiling.check_images(_images(spark, tables_dir)).write.parquet(out + "/report")
+    checked = spark.read.parquet(out + "/report")
     (checked.where(F.col("status") != "ok")
      .select("image_id", "origin", F.col("status").alias("reason"))
      .write.parquet(out + "/quarantine"))
@@ -33,9 +34,10 @@ def read_images_checked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_split_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every split request with its status and normalised format; bad ones quarantined."""
-    checked = _checked(spark, tables_dir).select("request_id", "image_id", "status", "format")
-    checked = checked.persist()
     out = work_dir(spark, "split_requests_checked")
+    (_checked(spark, tables_dir).select("request_id", "image_id", "status", "format")
+     .write.parquet(out + "/report"))
+    checked = spark.read.parquet(out + "/report")
     checked.where(F.col("status") != "ok").write.parquet(out + "/quarantine")
     return checked
 
@@ -171,11 +173,11 @@ def split_images_to_tile_files(requests: DataFrame, images: DataFrame, out_root:
                  F.col("zkey").cast("string"), F.lit("_img.png")).alias("path"),
         rel.alias("rel_path"),
         codecs.png_encode("pixels", "tile_width", "tile_height", "channels").alias("data"))
-    files = files.persist()
     # One action writes every file; its per-file report is kept as a table.
-    write_files(files, out_root).write.parquet(f"{out_root}/_written")
-    written = spark.read.parquet(f"{out_root}/_written")
-    done = written.select("rel_path").join(files.drop("data"), "rel_path")
+    keep = ["request_id", "path", "image_id", "zkey", "tile_row", "tile_col", "width", "height",
+            "channels"]
+    write_files(files, out_root, keep=keep).write.parquet(f"{out_root}/_written")
+    done = spark.read.parquet(f"{out_root}/_written")
     # Decode the files as written, from the shared folder.
     back = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*_img.png").load(out_root)
