@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text taken at once; working memory is about 60 times that.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 RANDOM = np.random.default_rng(20240607)
