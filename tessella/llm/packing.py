@@ -33,7 +33,7 @@ from tessella.session import ship_package
 DIMENSIONS, BITS = 4, 10
 SPREAD_BITS = 63 - DIMENSIONS * BITS
 #: Rows whose keys set the bounds, and bytes of text that a range has at most and at least.
-SAMPLED_ROWS = 100_000
+SAMPLED_ROWS = 20_000
 RANGE_BYTES, LEAST_RANGE_BYTES = 32_000_000, 1_000_000
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
