@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 _JAVA_SOURCE = os.path.join(os.path.dirname(__file__), "java", "TileCodecs.java")
 _PREFIX = "tessella.codecs.TileCodecs$"
 _lock = threading.Lock()
-_registered: set[int] = set()
 
 DECODED = T.StructType([
     T.StructField("width", T.IntegerType()),
@@ -107,11 +106,8 @@ def _class_visible(spark: SparkSession) -> bool:
 
 def ensure_codecs(spark: SparkSession) -> None:
     """Make the codec SQL functions available in this session (idempotent)."""
-    key = id(spark._jsparkSession)
-    if key in _registered:
-        return
     with _lock:
-        if key in _registered:
+        if getattr(spark, "_tessella_codecs", False):
             return
         if not _class_visible(spark):
             jar = spark.conf.get("tessella.codecs.jar", None)
@@ -127,7 +123,7 @@ def ensure_codecs(spark: SparkSession) -> None:
         loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
         found = jvm.java.lang.Class.forName(_PREFIX + "Decode", False, loader)
         spark.sparkContext._jsc.hadoopConfiguration().setClassLoader(found.getClassLoader())
-        _registered.add(key)
+        spark._tessella_codecs = True
 
 
 def archive_helpers(spark: SparkSession):

@@ -101,7 +101,7 @@ def range_ids(stored: DataFrame) -> DataFrame:
     """
     ranked = file_ranges(stored).select(
         "file_name", (F.row_number().over(Window.orderBy("lo")) - 1).cast("int").alias("range_id"))
-    return stored.join(F.broadcast(ranked), "file_name")
+    return stored.join(ranked, "file_name")
 
 
 def write_sorted_copy(tiles: DataFrame, path: str) -> str:
@@ -117,7 +117,7 @@ def positions_in_copy(stored: DataFrame) -> DataFrame:
     offsets = per_file.select("file_name",
                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per written file: bounded by the number of output partitions.
-    return (stored.join(F.broadcast(offsets), "file_name")
+    return (stored.join(offsets, "file_name")
             .withColumn("position", F.col("_offset") + F.col("row_index") + 1)
             .drop("_offset"))
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessella.session import checkpoint_root
+
 _COMBINE = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
 
 
@@ -31,6 +33,7 @@ def exclusive_running(df: DataFrame, value: str, order: Sequence[str],
     """
     agg, combine = _COMBINE[how]
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(groups) + list(order)
     staged = (df.repartitionByRange(n, *keys)
@@ -59,6 +62,7 @@ def with_positions(sorted_df: DataFrame, out: str = "position") -> DataFrame:
     gives offsets, and ``offset + index within partition`` is the position. No
     step gathers the rows in one task.
     """
+    checkpoint_root(sorted_df.sparkSession)
     fixed = sorted_df.checkpoint(eager=True)
     ided = fixed.withColumn("_id", F.monotonically_increasing_id())
     ided = (ided.withColumn("_part", F.shiftright("_id", 33))
@@ -68,6 +72,6 @@ def with_positions(sorted_df: DataFrame, out: str = "position") -> DataFrame:
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .alias("_offset"))
     # One row per partition of the frame: bounded by its partition count.
-    return (ided.join(F.broadcast(offsets), "_part")
+    return (ided.join(offsets, "_part")
             .withColumn(out, F.col("_offset") + F.col("_idx") + 1)
             .drop("_id", "_part", "_idx", "_offset"))

@@ -18,7 +18,6 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
-_shipped: set[int] = set()
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,11 +72,8 @@ def list_names(spark: SparkSession, uri: str) -> list[str]:
 def ship_package(spark: SparkSession) -> None:
     """Make ``tessella`` importable by Python workers (for pandas UDFs and writers)."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _shipped:
-        return
     with _lock:
-        if key in _shipped:
+        if getattr(sc, "_tessella_shipped", False):
             return
         pkg_dir = os.path.dirname(os.path.abspath(__file__))
         out = tempfile.mkdtemp(prefix="tessella-pyfiles-")
@@ -91,5 +87,5 @@ def ship_package(spark: SparkSession) -> None:
                         rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                         zf.write(full, rel)
         sc.addPyFile(archive)
-        _shipped.add(key)
+        sc._tessella_shipped = True
 
