@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import functools
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tessella.llm.byte_pairs import CACHED_LENGTH, PIECES, PieceCache, byte_symbols, read_tokenizer
+from tessella.llm.byte_pairs import PIECES, byte_symbols, read_tokenizer
 from tessella.llm.text_arrays import slices, text_bytes, word_hashes
 from tessella.session import ship_package
 
@@ -35,7 +34,6 @@ SPREAD_BITS = 63 - DIMENSIONS * BITS
 #: Rows whose keys set the bounds, and bytes of text that a range has at most and at least.
 SAMPLED_ROWS = 20_000
 RANGE_BYTES, LEAST_RANGE_BYTES = 32_000_000, 1_000_000
-OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 def hilbert_places(points: np.ndarray, bits: int) -> np.ndarray:
@@ -78,8 +76,8 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
     return hilbert_places(np.minimum(cells, (1 << BITS) - 1), BITS)
 
 
-class RunEncoder:
-    """Ids of texts, with those of recent runs between spaces remembered."""
+class TextEncoder:
+    """Ids of texts by a vocabulary file; special tokens in a text keep their own id."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -89,31 +87,19 @@ class RunEncoder:
                  if s not in special}
         self.library = tiktoken.Encoding("file", pat_str=PIECES.pattern, mergeable_ranks=ranks,
                                          special_tokens=special)
-        self.special, self.cache = list(special), PieceCache()
         #: Ids are moved between tasks in the smaller of two sizes that holds them all.
         self.id_type = "<u2" if max(*ranks.values(), *special.values()) < 1 << 16 else "<u4"
 
-    def run_ids(self, run: str) -> bytes:
-        if (found := self.cache.get(run)) is None:
-            found = np.array(self.library.encode_ordinary(run), "<u4").tobytes()
-            if len(run) <= CACHED_LENGTH:
-                self.cache.put(run, found)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Unsigned little-endian 32-bit ids; special tokens in a text keep their own id."""
-        if ("  " in text or " \n" in text or "\n " in text or OTHER_SPACE.search(text)
-                or text[-1:] == " " or any(s in text for s in self.special)):
-            return np.array(self.library.encode(text, allowed_special="all"), "<u4").tobytes()
-        recent, slow = self.cache.new, self.run_ids
-        first, *rest = text.split(" ")  # no token crosses a single space: one begins there
-        return b"".join([slow(first), *[recent.get(r) or slow(r) for r in [" " + r for r in rest]]])
+    def encode(self, text: str, end_id: int) -> bytes:
+        """The ids of a text and end_id, as id_type."""
+        ids = self.library.encode_to_numpy(text, allowed_special="all")
+        return np.append(ids, np.uint32(end_id)).astype(self.id_type).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> RunEncoder:
-    """One encoder, with its cache, for all tasks of a Python worker."""
-    return RunEncoder(tokenizer_json)
+def encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(tokenizer_json)
 
 
 def range_bounds(docs: DataFrame) -> list[int]:
@@ -156,13 +142,12 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     bounds = np.array(range_bounds(docs), np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        own = encoder(tokenizer_json)
         for batch in batches:
             for part in slices(batch):
                 key = curve_keys(part.column("text")) << SPREAD_BITS
                 key += part.column("spread").to_numpy()
-                ids = [own.encode(t or "") + end for t in part.column("text").to_pylist()]
-                ids = [np.frombuffer(i, "<u4").astype(own.id_type).tobytes() for i in ids]
+                ids = [own.encode(t or "", end_id) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.searchsorted(bounds, key, side="right").astype(np.int32)),
                      pa.array(key), part.column("doc_id"), pa.array(ids, pa.binary())],
