@@ -173,26 +173,15 @@ def grid_coverage(tiles: DataFrame) -> DataFrame:
         F.when(ok, expected - F.col("present")).alias("missing"))
 
 
-def approx_distinct_keys(tiles: DataFrame, lg_k: int = 14, exact_below: int = 1000
-                         ) -> DataFrame:
-    """Distinct keys per image: an HLL sketch, made exact for small images.
-
-    The sketch (``hll_sketch_agg`` with 2^lg_k buckets, about 0.8% standard
-    error at the default) is a mergeable partial aggregate per image. Images
-    whose estimate is under ``exact_below`` are recounted exactly from their
-    (image_id, zkey) pairs, which is cheap because such images are small.
+def approx_distinct_keys(tiles: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct keys per image by a theta sketch of at most 2^lg_k hashed keys.
+
+    Images with fewer keys than that are counted exactly; for others the standard
+    error is about 0.8% at the default. Sketches merge map-side, one per image.
     """
-    # One row per image; kept so the scan that builds it runs once.
-    sketch = (tiles.groupBy("image_id")
-              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("zkey", lg_k)).alias("estimate"))
-              ).persist()
-    small = sketch.where(F.col("estimate") < exact_below).select("image_id")
-    exact = (tiles.select("image_id", "zkey").join(small, "image_id", "left_semi")
-             .groupBy("image_id").agg(F.count_distinct("zkey").alias("exact")))
-    return (sketch.join(exact, "image_id", "left")
-            .select("image_id",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                    .alias("approx_keys")))
+    return tiles.groupBy("image_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("zkey", lg_k)).cast("double")
+        .alias("approx_keys"))
 
 
 def approx_size_quantiles(tiles: DataFrame, accuracy: int = 10000) -> DataFrame:

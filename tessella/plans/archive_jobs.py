@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import archive, layout
-from tessella.operators.delivery import visit
+from tessella.operators.delivery import no_action, visit
 from tessella.session import read_table, work_dir
 
 
@@ -148,7 +148,7 @@ def fetch_tiles(tiles: DataFrame):
     return layout.sort_tiles(tiles).toLocalIterator(prefetchPartitions=False)
 
 
-def visit_all_tiles_job(spark: SparkSession, tables_dir: str, fn=None) -> DataFrame:
+def visit_all_tiles_job(spark: SparkSession, tables_dir: str, fn=no_action) -> DataFrame:
     """Run ``fn`` on every record on the executors; rows and bytes visited."""
     return visit(_tiles(spark, tables_dir), fn)
 

@@ -59,3 +59,20 @@ def test_read_images_decodes_files(spark, scratch):
     assert (a["width"], a["height"], a["channels"]) == (5, 6, 3)
     assert bytes(a["pixels"]) == px
     assert got["broken"]["width"] == -1 and got["broken"]["channels"] == -1
+
+
+def test_ingest_cuts_each_image_into_sorted_key_ranges(spark, scratch):
+    # A listing made up for this test: two tile sets, their bytes are never decoded.
+    rows = [(f"file:/tiles/{name}/{key}_x.png", bytes([key % 256])) for name, n in (("_a", 40), ("b", 300))
+            for key in range(n)]
+    listing = spark.createDataFrame(rows, "path string, content binary").selectExpr(
+        "path", "timestamp'2026-01-01' modification_time", "length(content) length", "content")
+    for n in (5, 30):
+        stored = folder_jobs.ingest_folder(listing, "file:/tiles/", ".png", f"{scratch}/{n}", "range", n)
+        files = stored.groupBy("image_id", F.input_file_name().alias("file")).agg(
+            F.min("zkey").alias("low"), F.max("zkey").alias("high"), F.count("*").alias("n")).orderBy(
+            "image_id", "low").collect()
+        for image, rows_in in (("_a", 40), ("b", 300)):
+            own = [f for f in files if f.image_id == image]
+            assert len(own) == n and sum(f.n for f in own) == rows_in
+            assert all(a.high < b.low for a, b in zip(own, own[1:]))
