@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Notices in common wording, by licence family.
@@ -50,20 +50,56 @@ FRAMES = ["{}", "this work is {}", "this file is {}", "the code is {} see the fi
           "copyright 2020 the authors {}", "{} by its authors"]
 #: Documents of the corpus whose paragraphs stand for text without a notice.
 OTHER_DOCUMENTS = 200
+#: Words that the next lines add to a line that runs on; more than the longest notice has.
+REACH = 32
 #: Least probability of some licence, least probability of a family, least share of its words.
 LICENCE, FAMILY, CONFIRMED = 0.5, 0.6, 0.85
 
 
 def words_of(text: Column) -> Column:
     """Lower-case words without marks around them."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)|(?<=^|\s)[.-]+"),
+                    lambda w: w != "")
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (its place, from 0) and words of each line that has any."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")) \
-        .select("doc_id", "paragraph", words_of(F.col("line")).alias("words")) \
-        .where(F.size("words") > 0)
+    """The passages of each text that can be a notice: its lines, and lines that run on.
+
+    Returns doc_id, row (one for each row of docs), paragraph (the first line, from 0), last
+    (the last line) and words. A line runs on into the next unless it ends a sentence or one of
+    them has no words, as the lines between paragraphs or with comment signs only. From each line
+    that runs on, a second passage takes in the next lines until they add REACH words.
+    """
+    lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                        F.split("text", "\n").alias("lines"))
+
+    def line(text: Column, k: Column) -> Column:
+        after = F.get(F.col("lines"), k + 1)
+        runs_on = after.rlike(r"[\p{L}\p{N}]") & (
+            ~text.rlike(r"[.!?][\"')\]]*\s*$") | after.rlike(r"^[^\p{L}\p{N}]*\p{Ll}"))
+        return F.struct(words_of(text).alias("words"), F.coalesce(runs_on, F.lit(False)).alias("on"))
+
+    def passages(own: Column, k: Column) -> Column:
+        def add(so_far: Column, more: Column) -> Column:
+            words = F.concat(so_far["words"], F.slice(more["words"], 1, REACH))
+            return F.when(so_far["on"], F.struct(
+                (so_far["last"] + 1).alias("last"), words.alias("words"),
+                (more["on"] & (F.size(words) < REACH)).alias("on"))).otherwise(so_far)
+
+        start = F.struct(k.alias("last"), F.array().cast("array<string>").alias("words"),
+                         F.lit(True).alias("on"))
+        # Every line that runs on has a word, so REACH lines are enough.
+        further = F.aggregate(F.slice(F.col("lines"), k + 2, REACH), start, add)
+        end = F.slice(own["words"], F.greatest(F.size(own["words"]) - REACH, F.lit(0)) + 1, REACH)
+        alone = F.struct(k.alias("paragraph"), k.alias("last"), own["words"].alias("words"))
+        joined = F.transform(F.array(further), lambda f: F.struct(
+            k.alias("paragraph"), f["last"].alias("last"), F.concat(end, f["words"]).alias("words")))
+        return F.when(own["on"] & (F.size(own["words"]) > 0), F.concat(F.array(alone), joined)) \
+            .otherwise(F.array(alone))
+
+    return lines.withColumn("lines", F.transform("lines", line)) \
+        .select("doc_id", "row", F.explode(F.flatten(F.transform("lines", passages))).alias("passage")) \
+        .select("doc_id", "row", "passage.*").where(F.size("words") > 0)
 
 
 def share_of_notice(words: Column, family: str) -> Column:
@@ -106,26 +142,43 @@ def fit_licences(docs: DataFrame) -> PipelineModel:
         examples.unpersist()
 
 
+def notices_of(found: DataFrame) -> DataFrame:
+    """One row for each notice, of passages that share lines.
+
+    Of such passages the best one stands for each family; "unknown" stays only without a family.
+    """
+    in_text = Window.partitionBy("row").orderBy("paragraph", "last")
+    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("paragraph") > reached, F.lit(True)).cast("int")
+    known = F.col("family") != "unknown"
+    best = F.struct("confirmed", (F.col("paragraph") - F.col("last")).alias("short"), "probability",
+                    (-F.col("paragraph")).alias("early"))
+    return found.withColumn("apart", apart).withColumn("notice", F.sum("apart").over(in_text)) \
+        .withColumn("named", F.max(known).over(Window.partitionBy("row", "notice"))) \
+        .where(known | ~F.col("named")).groupBy("row", "notice", "family").agg(F.max_by(
+            F.struct("doc_id", "paragraph", "family", "probability", "confirmed"), best).alias("best")) \
+        .select("best.*")
+
+
 def scan_licences(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """A row for each paragraph of docs that is a licence notice.
+    """A row for each licence notice in docs, also where it's wrapped over several lines.
 
-    Returns doc_id, paragraph (its line, from 0), family, probability and confirmed (the share
-    of the best notice's words). A notice that no family is sure enough of, or whose words don't
-    confirm it, has the family "unknown". Null and empty texts have no paragraphs; repeated rows
-    are scanned once each; other columns of docs are left out.
+    Returns doc_id, paragraph (the line it begins in, from 0), family, probability and confirmed
+    (the share of the best notice's words). A notice that no family is sure enough of, or whose
+    words don't confirm it, has the family "unknown". Null and empty texts have no paragraphs;
+    repeated rows are scanned once each; other columns of docs are left out.
     """
     scored = model.transform(paragraphs(docs)).select(
-        "doc_id", "paragraph", "words", F.col("prediction").cast("int").alias("best"),
-        vector_to_array("probability").alias("p"))
+        "doc_id", "row", "paragraph", "last", "words", vector_to_array("probability").alias("p"))
     found = scored.where(1 - F.col("p")[0] >= LICENCE).select(
-        "doc_id", "paragraph", "words", F.array_max(F.slice("p", 2, len(NOTICES))).alias("probability"),
+        "doc_id", "row", "paragraph", "last", "words",
+        F.array_max(F.slice("p", 2, len(NOTICES))).alias("probability"),
         F.get(F.array(*map(F.lit, FAMILIES)), F.array_position(
             F.col("p"), F.array_max(F.slice("p", 2, len(NOTICES)))).cast("int") - 1).alias("family"))
     found = found.withColumn("confirmed", confirmed(F.col("words"), F.col("family")))
     sure = (F.col("probability") >= FAMILY) & (F.col("confirmed") >= CONFIRMED)
-    return found.where(F.col("confirmed") >= 0.5).select(
-        "doc_id", "paragraph", F.when(sure, F.col("family")).otherwise("unknown").alias("family"),
-        "probability", "confirmed")
+    return notices_of(found.where(F.col("confirmed") >= 0.5).withColumn(
+        "family", F.when(sure, F.col("family")).otherwise("unknown")))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

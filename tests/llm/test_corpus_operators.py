@@ -185,6 +185,28 @@ def test_licence_notices_are_named_and_other_text_is_left(spark, tables):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "mit"), (4, 0, "cc-by-nc")}
 
 
+def test_wrapped_licence_notices_are_named(spark, tables):
+    model = licences.fit_licences(spark.read.parquet(f"{tables}/documents.parquet"))
+    mit = """Some prose stands here.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ */"""
+    narrow = "The end.\n" + "\n".join("Released under the MIT License.".split())
+    rows = [(1, mit), (2, bsd), (3, gpl), (4, narrow), (4, narrow)]
+    found = licences.scan_licences(
+        spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
+        (1, 2, "mit"), (2, 0, "bsd"), (3, 1, "gpl"), (4, 1, "mit"), (4, 1, "mit")]
+
+
 def test_models_tell_held_out_labels(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     for query, label in ((quality_model.document_quality, "quality"),
