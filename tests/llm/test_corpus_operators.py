@@ -207,6 +207,17 @@ in the Software without restriction"""
         (1, 2, "mit"), (2, 0, "bsd"), (3, 1, "gpl"), (4, 1, "mit"), (4, 1, "mit")]
 
 
+def test_notices_of_other_licences_are_unknown(spark, tables):
+    model = licences.fit_licences(spark.read.parquet(f"{tables}/documents.parquet"))
+    texts = ["This is free and unencumbered software released into the public domain.",
+             "Licensed under the Sleepycat License.", "All rights reserved.",
+             "She was released from hospital and given permission to drive.",
+             "We walked to the park and it rained all afternoon."]
+    found = licences.scan_licences(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.family for r in found} == {0: "unknown", 1: "unknown", 2: "proprietary"}
+
+
 def test_models_tell_held_out_labels(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     for query, label in ((quality_model.document_quality, "quality"),
