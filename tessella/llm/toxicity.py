@@ -4,11 +4,12 @@ Insults are often disguised: digits and signs for letters, letters spelled out w
 separators, letters repeated. A disguised word is seen as the output of a noisy channel.
 Its possible readings form a lattice of letters; the best path, by the cost of the
 disguise and the likelihood of the letters under a character trigram model of the whole
-corpus, takes the place of the word. The restored text is scored by its strongest evidence:
+corpus, is read after the word. The restored text is scored by its strongest evidence:
 of the byte n-grams that set labelled toxic documents apart, the one with the highest odds.
 One insult is enough, however long the text is.
 
-Only words that look disguised are decoded. The odds are learned from a sample of labelled
+Every word with a sign in it or a doubled letter is decoded, and so are letters and signs that
+stand alone in a row. The odds are learned from a sample of labelled
 documents of bounded size; the character model counts every document.
 """
 
@@ -49,6 +50,9 @@ SYMBOL[97:123], SYMBOL[65:91], SYMBOL[128:] = range(1, 27), range(1, 27), 27
 LETTER = SYMBOL > 0
 SIGN, SEPARATOR = np.zeros(256, bool), np.zeros(256, bool)
 SIGN[list(b"01345789@$!|+")] = SEPARATOR[list(SEPARATORS.encode())] = True
+#: Signs that end no sentence or cell, and so may be the last letter of a word.
+LETTER_LIKE = SIGN.copy()
+LETTER_LIKE[list(b"!|+")] = False
 
 
 def trigram_counts(docs: DataFrame) -> np.ndarray:
@@ -113,7 +117,11 @@ class Decoder:
 
 
 def disguised(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
-    """Where words that look disguised begin and end; letters spelled out count as one word."""
+    """Where words that may be disguised begin and end; letters spelled out count as one word.
+
+    These are words that have a letter and a sign, except for punctuation at their end, and words
+    with a doubled letter. Words without any letter are numbers or lines.
+    """
     if len(data) < 3:
         return []
     inside = ~SPACE[data]
@@ -125,38 +133,41 @@ def disguised(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
         return []
     last = inside & (cut[1:] | np.append(~inside[1:], True))
     ends = np.flatnonzero(last) + 1
-    letter = LETTER[data]
-    odd = np.zeros(len(data), np.int64)
-    odd[:-1] += 3 * (SIGN[data[:-1]] & letter[1:])
-    odd[2:] += 3 * (letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]))
-    odd[1:-1] += SEPARATOR[data[1:-1]] & letter[:-2] & letter[2:]
-    words = [(int(starts[k]), int(ends[k]))
-             for k in np.flatnonzero(np.add.reduceat(odd, starts) >= 3)]
-    # Runs of four or more single letters within one text.
-    single = np.append(False, (ends - starts == 1) & letter[starts])
+    letter, low = LETTER[data], LOWER[data]
+    odd = LETTER_LIKE[data]
+    odd[:-1] |= (SIGN | SEPARATOR)[data[:-1]] & (letter | LETTER_LIKE[data])[1:] & ~last[:-1]
+    odd[1:] |= letter[1:] & (low[1:] == low[:-1]) & ~fresh[1:]
+    words = [(int(starts[k]), int(ends[k])) for k in np.flatnonzero(
+        np.logical_or.reduceat(odd, starts) & np.logical_or.reduceat(letter, starts))]
+    # Runs of four or more single letters and signs within one text, two letters at least.
+    single = np.append(False, (ends - starts == 1) & (letter | SIGN[data])[starts])
     single = np.append(single, False)
     opens, closes = (np.flatnonzero(x) for x in (single[1:] & ~single[:-1], single[:-1] & ~single[1:]))
     for a, b in zip(opens, closes, strict=True):
         groups = np.split(np.arange(a, b), np.flatnonzero(np.diff(
             np.searchsorted(bounds, starts[a:b], side="right"))) + 1)
-        words += [(int(starts[g[0]]), int(ends[g[-1]])) for g in groups if len(g) >= 4]
+        words += [(int(starts[g[0]]), int(ends[g[-1]])) for g in groups
+                  if len(g) >= 4 and letter[starts[g]].sum() >= 2]
     return sorted(words)
 
 
 def restored(data: np.ndarray, bounds: np.ndarray,
              decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
-    """The texts in lower case with disguised words replaced by their best reading."""
+    """The texts in lower case, with the best reading after each word that may be disguised."""
     low = LOWER[data]
-    pieces, shift, at = [], np.zeros(len(bounds), np.int64), 0
+    pieces, places, added, at = [], [], [0], 0
     for start, end in disguised(data, bounds):
-        word = low[start:end].tobytes().decode(errors="ignore").replace(" ", "").rstrip("!|+")
-        reading = decoder.read(word).encode()
-        pieces += [low[at:start].tobytes(), reading]
-        shift[np.searchsorted(bounds, end):] += len(reading) - (end - start)
-        at = end
+        raw = low[start:end].tobytes()
+        reading = decoder.read("".join(raw.decode(errors="ignore").split()).rstrip("!|+")).encode()
+        if reading != raw:
+            pieces += [low[at:end].tobytes(), b" ", reading]
+            places.append(end)
+            added.append(len(reading) + 1)
+            at = end
     if not pieces:
         return low, bounds
     pieces.append(low[at:].tobytes())
+    shift = np.cumsum(added)[np.searchsorted(places, bounds, side="right")]
     return np.frombuffer(b"".join(pieces), np.uint8), bounds + shift
 
 

@@ -241,6 +241,17 @@ def test_disguised_words_are_restored(spark, tables):
         assert decoder.read(disguised) == plain
 
 
+def test_disguised_insults_are_scored_as_toxic(spark, tables):
+    labels = spark.read.parquet(f"{tables}/labels.parquet").selectExpr("doc_id", "toxic label")
+    model = toxicity.fit_toxicity(spark.read.parquet(f"{tables}/documents.parquet"), labels)
+    # Disguises of mild insults, made up for the test.
+    words = ["idiot", "id-iot", "st.up.id", "idi07", "iiddiioott", "m 0 r 0 n", "on"]
+    rows = [(k, f"The and of {word} in the.") for k, word in enumerate(words)]
+    found = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    assert {words[r.doc_id]: r.score >= 0.7 for r in found.collect()} == {
+        word: word != "on" for word in words}
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for table in (docs, docs.limit(0)):
