@@ -55,6 +55,44 @@ def z_order(row, col) -> Column:
             .otherwise(z))
 
 
+def z_code(row: int, col: int) -> int:
+    """Morton key of one grid cell as a plain number."""
+    return sum(((row >> i) & 1) << (2 * i + 1) | ((col >> i) & 1) << (2 * i) for i in range(31))
+
+
+def z_ranges(rows: tuple[int, int], cols: tuple[int, int], most: int = 16) -> list[tuple[int, int]]:
+    """About ``most`` ranges of keys that cover a rectangle of cells, all bounds included.
+
+    The grid is quartered again and again. Quarters inside the rectangle are one range each;
+    those on its edge are quartered further while there are few of them, then cut to the keys
+    between their first and last cell in the rectangle.
+    """
+    size = 1 << max(rows[1], cols[1], 1).bit_length()
+    edge, ranges = [(0, 0)], []
+    while edge:
+        split = size > 1 and len(edge) + len(ranges) <= most
+        further = []
+        for r, c in edge:
+            top, left = max(r, rows[0]), max(c, cols[0])
+            bottom, right = min(r + size - 1, rows[1]), min(c + size - 1, cols[1])
+            if top > bottom or left > right:
+                continue
+            whole = (bottom - top + 1) * (right - left + 1) == size * size
+            if whole or not split:
+                ranges.append((z_code(top, left), z_code(bottom, right)))
+            else:
+                half = size // 2
+                further += [(r, c), (r, c + half), (r + half, c), (r + half, c + half)]
+        edge, size = further, size // 2
+    joined: list[tuple[int, int]] = []
+    for low, high in sorted(ranges):
+        if joined and low <= joined[-1][1] + 1:
+            joined[-1] = (joined[-1][0], max(high, joined[-1][1]))
+        else:
+            joined.append((low, high))
+    return joined
+
+
 def z_row(zkey) -> Column:
     """Grid row of a non-negative key: its odd bits."""
     return _compact(F.shiftright(_col(zkey).cast("long"), 1))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessella.functions.keys import (content_id, md5_hex, n_bytes, z_col, z_order,
+from tessella.functions.keys import (content_id, md5_hex, n_bytes, z_col, z_code, z_order,
                                      z_row)
 
 KEY = ["image_id", "zkey"]
@@ -135,8 +135,8 @@ def region(tiles: DataFrame, rows: tuple[int, int], cols: tuple[int, int]) -> Da
     the exact decoded test.
     """
     (r0, r1), (c0, c1) = rows, cols
-    lo = F.lit(_z(r0, c0))
-    hi = F.lit(_z(r1, c1))
+    lo = F.lit(z_code(r0, c0))
+    hi = F.lit(z_code(r1, c1))
     found = tiles.where((F.col("zkey") >= lo) & (F.col("zkey") <= hi))
     decoded = found.select(*KEY, z_row("zkey").alias("tile_row"),
                            z_col("zkey").alias("tile_col"),
@@ -144,13 +144,6 @@ def region(tiles: DataFrame, rows: tuple[int, int], cols: tuple[int, int]) -> Da
     return decoded.where(F.col("tile_row").between(r0, r1) & F.col("tile_col").between(c0, c1))
 
 
-def _z(row: int, col: int) -> int:
-    z = 0
-    for i in range(31):
-        z |= ((row >> i) & 1) << (2 * i + 1) | ((col >> i) & 1) << (2 * i)
-    return z
-
-
 def grid_coverage(tiles: DataFrame) -> DataFrame:
     """Per gridded image: expected cells, distinct cells present, and how many are missing."""
     gridded = tiles.where(F.col("grid_rows").isNotNull() & F.col("grid_cols").isNotNull())

@@ -59,9 +59,14 @@ def apply_layout(tiles: DataFrame, layout: str, n: int) -> DataFrame:
 
 
 def ranges_for(df: DataFrame, target_bytes: int = 512 << 20) -> int:
-    """How many key ranges give files of about ``target_bytes``, from Catalyst's size estimate."""
+    """How many key ranges give files of about ``target_bytes``, from Catalyst's size estimate.
+
+    Where Catalyst can't tell the size, it's as many as Spark's shuffles have partitions.
+    """
     est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     size = est if isinstance(est, int) else int(est.toString())
+    if size >= int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes")):
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, -(-size // target_bytes))
 
 
