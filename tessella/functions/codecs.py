@@ -61,6 +61,7 @@ FUNCTIONS = {
     "tessella_lzf_compress": ("LzfCompress", T.BinaryType()),
     "tessella_lzf_decompress": ("LzfDecompress", T.BinaryType()),
     "tessella_split_raster": ("SplitRaster", SPLIT_RESULT),
+    "tessella_halve_quad": ("HalveQuad", T.BinaryType()),
 }
 
 ARCHIVE_OUTPUT_FORMAT = _PREFIX + "ArchiveOutputFormat"
@@ -181,3 +182,9 @@ def lzf_decompress(data) -> Column:
 def split_raster(pixels, width, height, channels, grid_rows, grid_cols) -> Column:
     """Cut stored-order pixels into a grid: array of struct(tile_row, tile_col, pixels)."""
     return _call("tessella_split_raster", pixels, width, height, channels, grid_rows, grid_cols)
+
+
+def halve_quad(top_left, top_right, bottom_left, bottom_right, width, height, channels) -> Column:
+    """Pixels of one tile that shows four neighbours at half size; null ones count as zeros."""
+    return _call("tessella_halve_quad", top_left, top_right, bottom_left, bottom_right, width,
+                 height, channels)

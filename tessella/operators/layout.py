@@ -16,6 +16,8 @@ from tessella.operators.ordering import with_positions
 
 KEY = ["image_id", "zkey"]
 LAYOUTS = ("none", "sorted", "range")
+#: Catalyst gives unknown sizes as about the largest long.
+UNKNOWN_SIZE = 1 << 62
 
 
 def range_partition(tiles: DataFrame, n: int) -> DataFrame:
@@ -65,7 +67,7 @@ def ranges_for(df: DataFrame, target_bytes: int = 512 << 20) -> int:
     """
     est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     size = est if isinstance(est, int) else int(est.toString())
-    if size >= int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes")):
+    if size >= UNKNOWN_SIZE:
         return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, -(-size // target_bytes))
 

@@ -83,8 +83,7 @@ def write_clustered(tiles: DataFrame, store: TileStore, files: int | None = None
     if index.count() == 1 and (only := index.where("low < high").first()):
         # Nearly all rows share a key, so that sampling found no bound: cut after the first key.
         first = (F.col("image_id") == only.low.image_id) & (F.col("zkey") == only.low.zkey)
-        store.rewrite(lambda t: t.where(first).coalesce(1).unionByName(t.where(~first).coalesce(1))
-                      .sortWithinPartitions(*KEY))
+        store.rewrite(lambda t: t.repartition(64, first).sortWithinPartitions(*KEY))
 
 
 def region(store: TileStore, image_id: str, rows: tuple[int, int], cols: tuple[int, int]) -> DataFrame:
