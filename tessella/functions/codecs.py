@@ -50,6 +50,11 @@ SPLIT_RESULT = T.ArrayType(T.StructType([
     T.StructField("pixels", T.BinaryType()),
 ]))
 
+LISTED_FILES = T.ArrayType(T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("length", T.LongType()),
+]))
+
 # SQL name -> (Java class, return type)
 FUNCTIONS = {
     "tessella_png_encode": ("PngEncode", T.BinaryType()),
@@ -62,6 +67,9 @@ FUNCTIONS = {
     "tessella_lzf_decompress": ("LzfDecompress", T.BinaryType()),
     "tessella_split_raster": ("SplitRaster", SPLIT_RESULT),
     "tessella_halve_quad": ("HalveQuad", T.BinaryType()),
+    "tessella_mean_luma": ("MeanLuma", T.DoubleType()),
+    "tessella_list_folder": ("ListFolder", LISTED_FILES),
+    "tessella_read_file": ("ReadFile", T.BinaryType()),
 }
 
 ARCHIVE_OUTPUT_FORMAT = _PREFIX + "ArchiveOutputFormat"
@@ -188,3 +196,18 @@ def halve_quad(top_left, top_right, bottom_left, bottom_right, width, height, ch
     """Pixels of one tile that shows four neighbours at half size; null ones count as zeros."""
     return _call("tessella_halve_quad", top_left, top_right, bottom_left, bottom_right, width,
                  height, channels)
+
+
+def mean_luma(pixels, channels) -> Column:
+    """Mean brightness of stored-order pixels; alpha doesn't count."""
+    return _call("tessella_mean_luma", pixels, channels)
+
+
+def list_folder(uri) -> Column:
+    """All files in a folder and its subfolders: array of struct(path, length)."""
+    return _call("tessella_list_folder", uri)
+
+
+def read_file(uri) -> Column:
+    """The bytes of a whole file on any file system that Spark reaches."""
+    return _call("tessella_read_file", uri)

@@ -55,6 +55,12 @@ def _hadoop_path(spark: SparkSession, uri: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def full_uri(spark: SparkSession, uri: str) -> str:
+    """``uri`` with its scheme and as an absolute path, the way listings spell it."""
+    fs, p = _hadoop_path(spark, uri)
+    return fs.makeQualified(p).toString()
+
+
 def is_dir(spark: SparkSession, uri: str) -> bool:
     """Whether ``uri`` is an existing folder, on any file system Spark can reach."""
     fs, p = _hadoop_path(spark, uri)
