@@ -9,6 +9,8 @@ expression, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -191,6 +193,13 @@ def safe_folder_name(image_id) -> Column:
             .otherwise(_percent_encode(F.hex(F.encode(s, "UTF-8")))))
 
 
+def file_stem(image_id: str) -> str:
+    """What :func:`safe_folder_name` gives, for code that handles one name at a time."""
+    if image_id in (".", ".."):
+        return image_id.replace(".", "%2E")
+    return re.sub(rb"[^A-Za-z0-9._-]", lambda m: b"%%%02X" % m[0][0], image_id.encode()).decode()
+
+
 # Hex codes of the bytes kept literal: '-', '.', '0'-'9', 'A'-'Z', '_', 'a'-'z'.
 _SAFE_BYTE = r"^(2D|2E|3[0-9]|4[1-9A-F]|5[0-9A]|5F|6[1-9A-F]|7[0-9A])\z"
 

@@ -9,6 +9,7 @@ from tessella.functions import codecs
 from tessella.functions.keys import content_id, md5_hex, n_bytes, safe_folder_name
 from tessella.operators import layout, tiling
 from tessella.operators.delivery import open_target, write_files
+from tessella.operators.repair import describe_repair, repair_splits
 from tessella.session import read_table, work_dir
 
 
@@ -200,6 +201,13 @@ def split_images_to_tile_files_job(spark: SparkSession, tables_dir: str) -> Data
                                       _images(spark, tables_dir), out_root)
 
 
+def repair_split_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell of finished splits, compared with its source image and repaired."""
+    repaired = repair_splits(read_table(spark, tables_dir, "split_tiles"), _images(spark, tables_dir),
+                             work_dir(spark, "repair_splits"))
+    return describe_repair(repaired)
+
+
 # Expected-result SQL (DuckDB, tables as views by name): what each job returns.
 
 IMAGE_CHECKS_SQL = r"""
