@@ -72,15 +72,33 @@ def ranges_for(df: DataFrame, target_bytes: int = 512 << 20) -> int:
     return max(1, -(-size // target_bytes))
 
 
+def range_by_bounds(tiles: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+    """:func:`range_partition` with ranges sampled from ``keys``, a cheap frame of the same keys.
+
+    Spark samples the very frame it partitions; here that runs only once.
+    """
+    ranges = sampled_range_bounds(keys, n).orderBy("range_id").collect()  # one row per range
+    highest = ranges[:-1]
+    if not highest:
+        return tiles.coalesce(1).sortWithinPartitions(*KEY)
+    bounds = F.arrays_zip(F.lit([r.high_image_id for r in highest]).alias("image_id"),
+                          F.lit([r.high_zkey for r in highest]).alias("zkey"))
+    below = F.filter(bounds, lambda b: (b["image_id"] < F.col("image_id")) | (
+        (b["image_id"] == F.col("image_id")) & (b["zkey"] < F.col("zkey"))))
+    return tiles.repartitionById(len(ranges), F.size(below)).sortWithinPartitions(*KEY)
+
+
 def write_ranges(tiles: DataFrame, path: str, n: int | None = None, mode: str = "errorifexists",
-                 target_bytes: int = 512 << 20) -> str:
+                 target_bytes: int = 512 << 20, keys: DataFrame | None = None) -> str:
     """Write ``tiles`` as a key-clustered Parquet store: one sorted file per key range.
 
     ``n`` defaults to the input's estimated size over ``target_bytes``. Ranges
-    never split a key, so all rows of a key live in one file.
+    never split a key, so all rows of a key live in one file. Give ``keys``, a frame with
+    just the tiles' keys, where the tiles themselves are costly to make twice.
     """
     n = n or ranges_for(tiles, target_bytes)
-    range_partition(tiles, n).write.mode(mode).parquet(path)
+    ranged = range_partition(tiles, n) if keys is None else range_by_bounds(tiles, keys, n)
+    ranged.write.mode(mode).parquet(path)
     return path
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessella.functions import codecs
 from tessella.functions.keys import content_id, md5_hex, n_bytes, safe_folder_name
 from tessella.operators import layout, tiling
-from tessella.operators.delivery import open_target, write_files
+from tessella.operators.delivery import write_files
 from tessella.operators.repair import describe_repair, repair_splits
 from tessella.session import read_table, work_dir
 
@@ -89,7 +89,8 @@ def split_store_and_probe(images: DataFrame, store: str) -> DataFrame:
               .withColumn("grid_rows", F.lit(4)).withColumn("grid_cols", F.lit(4)))
     tiles = tiling.split(usable, images).select(
         "image_id", "zkey", "tile_row", "tile_col", F.col("pixels").alias("payload"))
-    layout.write_ranges(tiles, store)
+    cells = usable.select("image_id", F.expr("explode(sequence(0L, 15L)) zkey"))
+    layout.write_ranges(tiles, store, keys=cells)
     back = spark.read.parquet(store).where(F.col("zkey") == 10)
     return back.select("image_id", n_bytes().alias("n_bytes"), md5_hex().alias("tile_md5"))
 
@@ -118,11 +119,9 @@ def split_images_to_archive(requests: DataFrame, images: DataFrame, root: str, n
         "request_id", "image_id", "zkey", "tile_row", "tile_col",
         F.col("tile_width").alias("width"), F.col("tile_height").alias("height"),
         F.col("tile_channels").alias("channels"), "format", "payload")
-    # Sampling the range bounds and the shuffle both read the encoded tiles:
-    # keep them so each tile is encoded once.
-    encoded = encoded.persist()
-    layout.write_ranges(encoded, f"{root}/archive", n)
-    encoded.unpersist()
+    # Ranges are chosen from the grids alone, so each image is cut and each tile encoded once.
+    cells = tiling.grid_cells(checked.where(F.col("status") == "ok"))
+    layout.write_ranges(encoded, f"{root}/archive", n, keys=cells)
     checked.unpersist()
     return spark.read.parquet(f"{root}/archive")
 
@@ -135,13 +134,13 @@ def split_images_to_archive_job(spark: SparkSession, tables_dir: str) -> DataFra
     return stored.drop("payload")
 
 
-def split_images_to_tile_files(requests: DataFrame, images: DataFrame, out_root: str
-                               ) -> DataFrame:
+def split_images_to_tile_files(requests: DataFrame, images: DataFrame, work: str,
+                               root: str | None = None) -> DataFrame:
     """Write each tile of the latest valid request per (image, out_prefix) as a PNG file.
 
-    The file for prefix ``P`` lands at ``out_root``/<P without its scheme>/
-    <image_id>/<zkey>_img.png; ``path`` reports ``P + image_id + '/' + zkey +
-    '_img.png'``. Skipped requests are written to ``out_root``/_skipped.
+    ``path`` is ``out_prefix + image_id + '/' + zkey + '_img.png'``, and that's where the file
+    is. Give ``root`` to write to another place: the file is then at ``root``/<path>, with the
+    scheme of the path as a folder. Skipped requests are written to ``work``/skipped.
     """
     spark = requests.sparkSession
     codecs.ensure_codecs(spark)
@@ -156,49 +155,37 @@ def split_images_to_tile_files(requests: DataFrame, images: DataFrame, out_root:
                      "no_out_prefix")
               .when(F.col("status").isin("ok", "bad_format"), "superseded")
               .otherwise(F.col("status")))
-    skipped = (checked.join(chosen.select("request_id"), "request_id", "left_anti")
-               .select("request_id", "image_id", reason.alias("reason")))
-    skipped.write.parquet(f"{out_root}/_skipped")
+    (checked.join(chosen.select("request_id"), "request_id", "left_anti")
+     .select("request_id", "image_id", reason.alias("reason")).write.parquet(f"{work}/skipped"))
     cut = tiling.split(chosen, images)
-    # The prefix, without its scheme, becomes a folder under out_root; '.' and '..'
-    # segments are encoded so no prefix can point outside it.
-    prefix_dir = F.regexp_replace(
-        F.regexp_replace("out_prefix", r"^[A-Za-z][A-Za-z0-9+.-]*:/*", ""),
-        r"(?<=^|/)(\.\.?)(?=/|$)", "%2E$1")
-    rel = F.format_string("%s%s/%d_img.png", prefix_dir, safe_folder_name("image_id"),
-                          F.col("zkey"))
+    path = F.concat(F.col("out_prefix"), F.col("image_id"), F.lit("/"), F.col("zkey").cast("string"),
+                    F.lit("_img.png"))
+    # Under another root, '.' and '..' are encoded, so that no path can lead out of it.
+    place = F.regexp_replace(F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):/*", "$1/"),
+                             r"(?<=^|/)(\.\.?)(?=/|$)", "%2E$1") if root else F.col("path")
     files = cut.select(
-        "request_id", "image_id", "zkey", "tile_row", "tile_col",
+        "request_id", path.alias("path"), "image_id", "zkey", "tile_row", "tile_col",
         F.col("tile_width").alias("width"), F.col("tile_height").alias("height"), "channels",
-        F.concat(F.col("out_prefix"), F.col("image_id"), F.lit("/"),
-                 F.col("zkey").cast("string"), F.lit("_img.png")).alias("path"),
-        rel.alias("rel_path"),
-        codecs.png_encode("pixels", "tile_width", "tile_height", "channels").alias("data"))
+        codecs.png_encode("pixels", "tile_width", "tile_height", "channels").alias("data")
+    ).withColumn("rel_path", place)
     # One action writes every file; its per-file report is kept as a table.
-    keep = ["request_id", "path", "image_id", "zkey", "tile_row", "tile_col", "width", "height",
-            "channels"]
-    write_files(files, out_root, keep=keep).write.parquet(f"{out_root}/_written")
-    done = spark.read.parquet(f"{out_root}/_written")
-    # Decode the files as written, from the shared folder.
-    back = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*_img.png").load(out_root)
-            .select(F.col("path").alias("abs_path"), "content"))
-    # Listed paths are fully qualified; the part after the root's path is relative.
-    root_path = open_target(out_root)[1] + "/"
-    start = F.instr(F.col("abs_path"), root_path) + len(root_path)
-    back = back.select(F.substring("abs_path", start, 1 << 30).alias("rel_path"),
-                       codecs.image_decode("content").alias("d"))
-    result = (done.join(back, "rel_path", "left")
-              .select("request_id", "path", "image_id", "zkey", "tile_row", "tile_col",
-                      "width", "height", "channels", md5_hex("d.pixels").alias("pixels_md5")))
-    return result
+    keep = [c for c in files.columns if c not in ("data", "rel_path")]
+    write_files(files, root, keep=keep).write.parquet(f"{work}/written")
+    # Decode the files as they are now, each by the task that has its row.
+    at = F.concat(F.lit(f"{root.rstrip('/')}/" if root else ""), "rel_path")
+    return spark.read.parquet(f"{work}/written").withColumn(
+        "d", codecs.image_decode(codecs.read_file(at))).select(
+        *keep, md5_hex("d.pixels").alias("pixels_md5"))
 
 
 def split_images_to_tile_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One PNG file per tile of the latest valid request per image and output folder."""
-    out_root = work_dir(spark, "split_to_files")
+    """One PNG file per tile of the latest valid request per image and output folder.
+
+    Files are written beneath a work folder, as requests may name places that aren't there.
+    """
+    work = work_dir(spark, "split_to_files")
     return split_images_to_tile_files(read_table(spark, tables_dir, "split_requests"),
-                                      _images(spark, tables_dir), out_root)
+                                      _images(spark, tables_dir), work, f"{work}/files")
 
 
 def repair_split_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:

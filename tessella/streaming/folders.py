@@ -3,9 +3,9 @@
 The listing is read as a stream (Spark's ``binaryFile`` source over a real
 root, or a Parquet listing table). Every micro-batch is keyed like a batch
 ingest; accepted files are appended to the archive and rejected ones to a
-quarantine, each batch under its own folder. Files are deduplicated by path
-in streaming state, so a file listed again is never stored twice, and the
-checkpoint makes a restart resume exactly where it stopped.
+quarantine, each batch under its own folder. A file listed again is recognised by
+its path there and never stored twice, and the checkpoint makes a restart resume
+exactly where it stopped.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.keys import md5_hex, n_bytes
 from tessella.sources import tile_folders
-from tessella.streaming.puts import _batch_path, _read_batches, _run, stream_table
+from tessella.streaming.puts import _batch_path, _read_batches, _run, stream_table, unseen
 
 ARCHIVE_SCHEMA = ("path string, image_id string, zkey bigint, n_bytes bigint, "
                   "payload_md5 string, payload binary")
@@ -24,10 +24,9 @@ ARCHIVE_SCHEMA = ("path string, image_id string, zkey bigint, n_bytes bigint, "
 def ingest_stream(listing: DataFrame, root: str, out: str, checkpoint: str,
                   suffix: str = ".png", until_done: bool = True):
     """Append accepted tile files of the ``listing`` stream to ``out``/archive, once each."""
-    unique = listing.dropDuplicates(["path"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = tile_folders.keyed(batch, root, suffix).persist()
+        keyed = unseen(tile_folders.keyed(batch, root, suffix), batch_id, "path", f"{out}/archive",
+                       f"{out}/rejected").persist()
         (keyed.where(F.col("status") == "stored")
          .select("path", "image_id", "zkey", n_bytes("content").cast("long").alias("n_bytes"),
                  md5_hex("content").alias("payload_md5"), F.col("content").alias("payload"))
@@ -37,7 +36,7 @@ def ingest_stream(listing: DataFrame, root: str, out: str, checkpoint: str,
          .write.mode("overwrite").parquet(_batch_path(f"{out}/rejected", batch_id)))
         keyed.unpersist()
 
-    return _run(unique.writeStream.foreachBatch(write), checkpoint, until_done)
+    return _run(listing.writeStream.foreachBatch(write), checkpoint, until_done)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
