@@ -3,8 +3,9 @@
 A vector is scaled to length 1 and turned by a random rotation; the code keeps one bit,
 the sign, of each dimension. One scalar per vector, the product of the vector and its own
 code, corrects what a query's product with the code says about the true cosine, and bounds
-the error of that estimate. Every indexed vector is estimated for every query; only vectors
-that the bounds leave in the running are compared exactly.
+the error of that estimate. Every indexed vector is estimated for every query, a block of
+vectors and a block of queries at a time. The same task compares exactly what the bounds leave
+in the running, so only a few of each block's vectors are sent on for a query.
 
 Equal vectors share one code, and as many of the smallest ids as an answer can need.
 """
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from tessella.session import checkpoint_root, ship_package
 
 #: Vectors in a block of codes and in a block of queries; a task holds one of each.
-CODE_BLOCK, QUERY_BLOCK = 8192, 512
+CODE_BLOCK, QUERY_BLOCK = 4096, 512
 #: Standard deviations of the estimate's error that its bounds allow for.
-CERTAINTY = 3.0
+CERTAINTY = 2.0
+#: Pairs compared exactly at once.
+PAIRS = 1 << 16
 
 
 def rotation(size: int) -> np.ndarray:
@@ -39,8 +42,8 @@ def usable(vector: Column) -> Column:
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packs rows of (id, vector, is_query) into blocks of codes and of turned queries."""
-    names = ["size", "kind", "ids", "codes", "factors"]
+    """Packs rows of (id, vector, is_query) into blocks of vectors with codes, and of queries."""
+    names = ["size", "kind", "ids", "units", "codes", "factors"]
     for batch in batches:
         sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
         ids = batch.column(0).to_numpy()
@@ -50,56 +53,70 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x = batch.column(1).take(pa.array(own)).flatten().to_numpy().astype(float)
             x = x.reshape(-1, size)
             x /= np.abs(x).max(1, keepdims=True)  # so that squares neither vanish nor overflow
-            x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32) @ rotation(size)
-            factors = (np.abs(x).sum(1) / np.sqrt(size)).astype(np.float32)
-            rows = [(size, "codes", ids[own[k:k + CODE_BLOCK]].tobytes(),
-                     np.packbits(x[k:k + CODE_BLOCK] > 0, axis=1).tobytes(),
-                     factors[k:k + CODE_BLOCK].tobytes()) for k in range(0, len(own), CODE_BLOCK)]
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            turned = x.astype(np.float32) @ rotation(size)
+            factors = (np.abs(turned).sum(1) / np.sqrt(size)).astype(np.float32)
+            rows = [(size, "codes", ids[own[k]].tobytes(), x[k].tobytes(),
+                     np.packbits(turned[k] > 0, axis=1).tobytes(), factors[k].tobytes())
+                    for k in (slice(at, at + CODE_BLOCK) for at in range(0, len(own), CODE_BLOCK))]
             asked, q = ids[own[wanted[own]]], x[wanted[own]]
             rows += [(size, "queries", asked[k:k + QUERY_BLOCK].tobytes(),
-                      q[k:k + QUERY_BLOCK].tobytes(), b"") for k in range(0, len(q), QUERY_BLOCK)]
+                      q[k:k + QUERY_BLOCK].tobytes(), b"", b"") for k in range(0, len(q), QUERY_BLOCK)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
 
 
-def candidates(k: int):
-    """For pairs of a query block and a code block: what may be among the k nearest."""
+def best_in_block(queries: np.ndarray, units: np.ndarray, codes: np.ndarray, factors: np.ndarray,
+                  k: int, certainty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest vectors of a block for each query: places of both, and the exact cosines.
+
+    queries and units have length 1 and are as given; codes are those of the turned units.
+    """
+    size, k = units.shape[1], min(k, len(units))
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    near = queries.astype(np.float32) @ rotation(size) @ signs.T / (np.sqrt(size) * factors)
+    first = np.argpartition(near, len(units) - k, axis=1)[:, len(units) - k:]
+    # What the best estimates turn out to be, at the least, must be within a vector's bounds.
+    known = np.einsum("qd,qkd->qk", queries, units[first]).min(1)
+    error = certainty * np.sqrt(np.maximum(0, 1 / factors**2 - 1) / max(1, size - 1))
+    running = near + error >= known[:, None] if np.isfinite(certainty) else np.ones_like(near, bool)
+    np.put_along_axis(running, first, True, axis=1)
+    q, v = np.nonzero(running)
+    exact = np.concatenate([np.einsum("pd,pd->p", queries[q[at:at + PAIRS]], units[v[at:at + PAIRS]])
+                            for at in range(0, len(q), PAIRS)])
+    order = np.lexsort((v, -exact, q))
+    place = np.arange(len(q)) - np.searchsorted(q, q)  # q is sorted, and stays so
+    chosen = order[place < k]
+    return q[chosen], v[chosen], exact[chosen]
+
+
+def candidates(k: int, certainty: float):
+    """For pairs of a query block and a code block: the k nearest of the block for each query."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                size, ids = row["size"], np.frombuffer(row["ids"], np.int64)
-                bits = np.frombuffer(row["codes"], np.uint8).reshape(len(ids), -1)
-                signs = np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1
-                factors = np.frombuffer(row["factors"], np.float32)
-                queries = np.frombuffer(row["query_ids"], np.int64)
-                turned = np.frombuffer(row["queries"], np.float32).reshape(len(queries), size)
-                near = turned @ signs.T / (np.sqrt(size) * factors)
-                error = CERTAINTY * np.sqrt(np.maximum(0, 1 / factors**2 - 1) / max(1, size - 1))
-                low, high = near - error, near + error
-                place = max(0, low.shape[1] - k)
-                least = np.partition(low, place, axis=1)[:, place]
-                q, v = np.nonzero(high >= (least if low.shape[1] >= k else np.full(len(least), -np.inf))[:, None])
+            for row in (batch.slice(at, 1).to_pylist()[0] for at in range(batch.num_rows)):
+                ids, size = np.frombuffer(row["ids"], np.int64), row["size"]
+                asked = np.frombuffer(row["query_ids"], np.int64)
+                q, v, score = best_in_block(
+                    np.frombuffer(row["queries"]).reshape(-1, size),
+                    np.frombuffer(row["units"]).reshape(-1, size),
+                    np.frombuffer(row["codes"], np.uint8).reshape(len(ids), -1),
+                    np.frombuffer(row["factors"], np.float32), k, certainty)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(queries[q]), pa.array(ids[v]), pa.array(low[q, v]),
-                     pa.array(high[q, v])], ["query_key", "key", "low", "high"])
+                    [pa.array(asked[q]), pa.array(ids[v]), pa.array(score)], ["query_key", "key", "score"])
     return run
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """In double precision."""
-    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q),
-                                   F.lit(0.0), lambda s, p: s + p)
-    return dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5,
+            certainty: float = CERTAINTY) -> DataFrame:
     """The k nearest other vectors of each query by cosine, from vectors (vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score (the exact cosine), ties going to the
     smaller vec_id; all others if there are fewer than k. Vectors that are null or zero, or
     hold null or non-finite components, take no part; nor do vectors of other lengths than
     the query's. Repeated rows count once; of different vectors under one id the smallest
-    counts.
+    counts. ``certainty`` is how many standard deviations an estimate may be off before a near
+    vector is missed; with math.inf all are compared exactly and none is.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -115,25 +132,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     index = shared.join(asked, "embedding", "left").select(
         "key", "embedding", F.coalesce("asked", F.lit(False)).alias("asked"), "ids").checkpoint()
     packed = index.select("key", "embedding", "asked").mapInArrow(
-        blocks, "size bigint, kind string, ids binary, codes binary, factors binary").checkpoint()
+        blocks, "size bigint, kind string, ids binary, units binary, codes binary, factors binary"
+    ).checkpoint()
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     codes = packed.where("kind = 'codes'").withColumn(
         "part", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
     queries = packed.where("kind = 'queries'").select(
-        "size", F.col("ids").alias("query_ids"), F.col("codes").alias("queries"),
+        "size", F.col("ids").alias("query_ids"), F.col("units").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
     found = codes.join(queries, ["part", "size"]).select(
-        "size", "ids", "codes", "factors", "query_ids", "queries").mapInArrow(
-        candidates(k + 1), "query_key bigint, key bigint, low double, high double")
+        "size", "ids", "units", "codes", "factors", "query_ids", "queries").mapInArrow(
+        candidates(k + 1, certainty), "query_key bigint, key bigint, score double")
     by_key = Window.partitionBy("query_key")
-    running = found.withColumn("at", F.row_number().over(by_key.orderBy(F.desc("low")))) \
-        .withColumn("least", F.max(F.when(F.col("at") == k + 1, F.col("low"))).over(by_key)) \
-        .where("least is null or high >= least")
-    exact = running.join(
-        index.select(F.col("key").alias("query_key"), F.col("embedding").alias("own")),
-        "query_key").join(index.select("key", "embedding", "ids"), "key").select(
-        "query_key", F.explode("ids").alias("vec_id"),
-        cosine(F.col("own"), F.col("embedding")).alias("score"))
+    least = found.withColumn("at", F.row_number().over(by_key.orderBy(F.desc("score"), "key"))).where(
+        F.col("at") <= k + 1)
+    exact = least.join(index.select("key", "ids"), "key").select(
+        "query_key", F.explode("ids").alias("vec_id"), "score")
     best_first = [F.desc("score"), "vec_id"]
     top = exact.withColumn("at", F.row_number().over(by_key.orderBy(*best_first))).where(
         F.col("at") <= k + 1)

@@ -135,7 +135,8 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
         k: (len(s), root[k]) for k, s in sets.items()}
 
 
-def test_nearest_vectors_find_what_brute_force_finds(spark):
+@pytest.mark.parametrize("certainty,least", [(nearest_vectors.CERTAINTY, 0.9), (math.inf, 1)])
+def test_nearest_vectors_find_what_brute_force_finds(spark, certainty, least):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((400, 24)).astype(np.float32)
     x[50:90] = x[0]  # a large group of equal vectors
@@ -143,7 +144,8 @@ def test_nearest_vectors_find_what_brute_force_finds(spark):
     odd = [(900, None), (910, [0.0] * 24), (920, [float("nan")] * 24), (930, [None] * 24), (940, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = defaultdict(list)
-    for r in nearest_vectors.nearest(table, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+    for r in nearest_vectors.nearest(
+            table, F.col("vec_id") % 10 == 0, certainty=certainty).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     hits = 0
@@ -154,7 +156,25 @@ def test_nearest_vectors_find_what_brute_force_finds(spark):
         best = np.lexsort((np.arange(400), -near))[:5]
         hits += len(set(best) & {v for v, _ in own})
         assert all(abs(near[v] - s) < 1e-6 for v, s in own)
-    assert hits >= 0.9 * 5 * len(found)
+    assert hits >= least * 5 * len(found)
+    assert nearest_vectors.nearest(table.limit(0), F.col("vec_id") % 10 == 0).collect() == []
+
+
+def test_recall_on_the_given_vectors(spark, data_root):
+    """Measured against all pairs."""
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    rows = table.where("embedding is not null").select("vec_id", "embedding").collect()
+    ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = defaultdict(set)
+    for r in nearest_vectors.nearest(table, F.col("vec_id") % 50 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in np.flatnonzero(ids % 50 == 0):
+        near = x @ x[q]
+        near[q] = -2
+        hits += len(found[ids[q]] & set(ids[np.argsort(-near)[:5]].tolist()))
+    assert hits >= 0.9 * 5 * len(found) and len(found) == (ids % 50 == 0).sum()
 
 
 def test_language_scores_equal_plain_counts(spark, docs):
