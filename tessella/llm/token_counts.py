@@ -5,11 +5,15 @@ every unfinished word applies its own lowest-ranked pair, at all places where it
 occurs, and the arrays are compacted; a word is finished when no pair of it is in
 the merge table. What is left of a word is its number of tokens. Distinct words
 are merged once and their counts remembered, in a cache of bounded size.
+
+A very long word would be looked through again in each of its many steps. Its pairs are kept
+by rank instead: a step takes the places of one rank and looks only at the pairs beside them.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import re
 import unicodedata
@@ -30,6 +34,8 @@ CACHED_RUNS = 500_000
 #: Symbols merged together at most, unless one word alone is longer.
 MERGED_SYMBOLS = 1_000_000
 NO_RANK = np.int64(1) << 40
+#: From this many symbols on, a word's pairs are kept by rank.
+LONG_WORD = 500
 
 
 def apply_lowest(ids: np.ndarray, word: np.ndarray, pairs: np.ndarray, made: np.ndarray,
@@ -57,6 +63,29 @@ def apply_lowest(ids: np.ndarray, word: np.ndarray, pairs: np.ndarray, made: np.
     return ids[keep], word[keep], starts[lowest == NO_RANK]
 
 
+class PairsByRank:
+    """The places in a word at which pairs of each rank begin, lowest rank first."""
+
+    def __init__(self):
+        self.places: dict[int, list[np.ndarray]] = {}
+        self.order: list[int] = []
+
+    def add(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        by_rank = np.argsort(ranks, kind="stable")
+        ranks, places = ranks[by_rank], places[by_rank]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(ranks)], strict=True):
+            if (rank := int(ranks[start])) == NO_RANK:
+                return
+            if rank not in self.places:
+                heapq.heappush(self.order, rank)
+            self.places.setdefault(rank, []).append(places[start:end])
+
+    def take(self) -> tuple[int, np.ndarray]:
+        rank = heapq.heappop(self.order)
+        return rank, np.unique(np.concatenate(self.places.pop(rank)))
+
+
 class TokenCounter:
     """Counts the tokens of texts for a vocabulary of lower-cased words with end marks."""
 
@@ -77,6 +106,44 @@ class TokenCounter:
         self.cut = regex.compile("|".join(longest_first))
         self.known: dict[str, int] = {}
 
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each pair, NO_RANK if it isn't merged, and what it becomes."""
+        joined = (left << 32) | right
+        at = np.minimum(np.searchsorted(self.pairs, joined), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == joined, self.rank[at], NO_RANK), self.made[at]
+
+    def merged_length(self, word: str) -> int:
+        """How many tokens one long word gives."""
+        flat = np.frombuffer(word.encode(), np.uint8)
+        ids, n = np.append(self.inner[flat], 0), len(flat)
+        ids[n - 1] = self.final[flat[-1]]
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        rank_at, left = np.full(n + 1, NO_RANK), n
+        rank_at[:n - 1], _ = self.ranks_of(ids[:n - 1], ids[1:n])
+        waiting = PairsByRank()
+        waiting.add(rank_at[:n], np.arange(n))
+        while waiting.order:
+            rank, at = waiting.take()
+            at = at[rank_at[at] == rank]
+            if not len(at):
+                continue
+            # The pairs of a run like "aaaa" overlap: from the left, every other one is merged.
+            place = np.arange(len(at))
+            alone = np.append(True, after[at[:-1]] != at[1:])
+            at = at[(place - np.maximum.accumulate(np.where(alone, place, 0))) % 2 == 0]
+            gone = after[at]
+            ids[at] = self.ranks_of(ids[at[:1]], ids[gone[:1]])[1]
+            after[at] = after[gone]
+            before[after[at]] = at
+            rank_at[gone], left = NO_RANK, left - len(at)
+            beside = np.concatenate([before[at], at])
+            beside = beside[beside >= 0]
+            following = after[beside]
+            ranks, _ = self.ranks_of(ids[beside], ids[np.minimum(following, n)])
+            rank_at[beside] = np.where(following < n, ranks, NO_RANK)
+            waiting.add(rank_at[beside], beside)
+        return left
+
     def merged_lengths(self, words: list[str]) -> np.ndarray:
         """How many tokens each word gives; words may not be empty."""
         raw = [w.encode() for w in words]
@@ -97,6 +164,9 @@ class TokenCounter:
         """The counts of new words, merged in groups of bounded size."""
         found, group, size = {}, [], 0
         for w in words:
+            if len(w) >= LONG_WORD:
+                found[w] = self.merged_length(w)
+                continue
             group.append(w)
             size += len(w)
             if size >= MERGED_SYMBOLS:

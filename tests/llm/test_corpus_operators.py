@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -54,6 +55,19 @@ def test_token_counts_equal_the_library(docs):
         assert row.n_bytes == len(text.encode())
 
 
+def test_long_words_equal_the_library():
+    """Made-up words of up to 100,000 letters, which must not take longer than short ones."""
+    own, rng = library("word_bpe_49k.json"), random.Random(5)
+    counter = token_counts.TokenCounter(byte_pairs.read_tokenizer("word_bpe_49k.json"))
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "aaab", "etaoinshrdlu", "éaß語")
+             for n in (500, 501, 2000, 9999)]
+    words += ["a" * 5001, "ha" * 4000, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))]
+    started = time.process_time()
+    counts = counter.count(words)
+    assert time.process_time() - started < 20
+    assert counts == [len(own.encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_packing_holds_every_token_once(docs):
     own = library("byte_bpe_50k.json")
     docs = docs.dropDuplicates(["doc_id"])
