@@ -3,8 +3,10 @@
 Long lines are exploded and hashed in a normal form, distinct documents are counted for each
 hash, and lines over the threshold go from all documents but the last that holds them. Only
 hashes are counted and joined; texts meet just the short lists of what they lose, and are put
-together again from their other lines. A line that a third of all documents hold is spread
-by document while it's counted, and Spark splits it in the join that follows.
+together again from their other lines. A line that a third of all documents hold never
+gathers in one task: it's counted by line and document first, and the commonest thousand lines
+are broadcast to where the documents are. Any other line is in less than a thousandth of what
+is joined.
 """
 
 from __future__ import annotations
@@ -14,8 +16,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.session import checkpoint_root
+
 BLANKS = " \t\n\x0b\x0c\r"
 LEAST_LETTERS, LEAST_DOCUMENTS = 40, 5
+#: Lines that are broadcast: 24 bytes each.
+COMMONEST = 1000
 
 
 def line_key(line: Column) -> Column:
@@ -42,10 +48,18 @@ def drop_shared_lines(docs: DataFrame, least_letters: int = LEAST_LETTERS,
     text = F.coalesce("text", F.lit(""))
     own = docs.select("doc_id", F.explode(F.array_compact(F.array_distinct(
         line_hashes(F.split(text, "\n"), least_letters)))).alias("line")).where("doc_id is not null")
+    checkpoint_root(docs.sparkSession)
     shared = own.groupBy("line").agg(F.count_distinct("doc_id").alias("documents"),
                                      F.max("doc_id").alias("keeper")).where(
-        F.col("documents") >= least_documents)
-    lost = own.join(shared, "line").where("doc_id < keeper").groupBy("doc_id").agg(
+        F.col("documents") >= least_documents).checkpoint()
+    commonest = shared.orderBy(F.desc("documents"), "line").limit(COMMONEST).select(
+        "line", F.col("keeper").alias("known"))
+    # Where the keeper is known already, the key meets nothing and is spread by document.
+    judged = own.join(F.broadcast(commonest), "line", "left").withColumn("key", F.when(
+        F.col("known").isNull(), F.col("line")).otherwise(F.concat(
+            "line", F.col("doc_id").cast("string").cast("binary"))))
+    lost = judged.join(shared.select(F.col("line").alias("key"), "keeper"), "key", "left").where(
+        F.col("doc_id") < F.coalesce("known", "keeper")).groupBy("doc_id").agg(
         F.collect_set("line").alias("lost"))
     lines = F.split("text", "\n")
     stays = F.transform(F.arrays_zip(lines.alias("line"), line_hashes(

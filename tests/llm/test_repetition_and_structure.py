@@ -107,7 +107,9 @@ def test_shared_lines_go_from_all_documents_but_the_last(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_shared_lines_equal_sql(spark, data_root, folder):
+@pytest.mark.parametrize("commonest", [3, line_dedup.COMMONEST])
+def test_shared_lines_equal_sql(spark, data_root, folder, commonest, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COMMONEST", commonest)
     tables = os.path.join(data_root, folder)
     if not os.path.isdir(tables):
         pytest.skip("this set of tables isn't there")
