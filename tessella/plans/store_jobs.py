@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.keys import md5_hex, n_bytes, valid_store_key
-from tessella.operators import archive, layout, putlog
+from tessella.operators import archive, caching, layout, putlog
 from tessella.session import read_table, work_dir
 from tessella.sources.stores import VersionedTable
 
@@ -76,6 +76,15 @@ def tile_store_growth_by_day_job(spark: SparkSession, tables_dir: str) -> DataFr
     return putlog.growth_by_day(_log(spark, tables_dir))
 
 
+def size_tile_cache_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which share of gets a cache of 1, 2, 4 ... archived tiles would answer."""
+    asked = putlog.parse_requests(read_table(spark, tables_dir, "get_requests")).where(~F.col("bad"))
+    held = read_table(spark, tables_dir, "tiles").select("image_id", "zkey").distinct()
+    gets = asked.join(held, ["image_id", "zkey"], "left_semi")
+    return caching.cache_sizes(caching.reuse_distances(
+        gets, ["image_id", "zkey"], ["requested_at", "request_id"]))
+
+
 # ----------------------------------------------------------------- rewrites
 
 def merge_puts(archive_rows: DataFrame, log: DataFrame) -> DataFrame:
