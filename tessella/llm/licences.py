@@ -115,7 +115,8 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     Returns doc_id, row (one for each row of docs), paragraph (the first line, from 0), last
     (the last line) and words. A line runs on into the next unless it ends a sentence or one of
     them has no words, as the lines between paragraphs or with comment signs only. From each line
-    that runs on, a second passage takes in the next lines until they add REACH words.
+    that runs on, a second passage takes in the next lines until they add REACH words. Passages of
+    more than 2 REACH words are cut into such pieces, which overlap by half: any notice is in one.
     """
     lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                         F.split("text", "\n").alias("lines"))
@@ -146,7 +147,10 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
     return lines.withColumn("lines", F.transform("lines", line)) \
         .select("doc_id", "row", F.explode(F.flatten(F.transform("lines", passages))).alias("passage")) \
-        .select("doc_id", "row", "passage.*").where(F.size("words") > 0)
+        .select("doc_id", "row", "passage.*").where(F.size("words") > 0) \
+        .withColumn("words", F.explode(F.when(F.size("words") <= 2 * REACH, F.array("words")).otherwise(
+            F.transform(F.sequence(F.lit(1), F.size("words") - REACH, F.lit(REACH)),
+                        lambda at: F.slice("words", at, 2 * REACH)))))
 
 
 def log_odds(none: Column) -> Column:
@@ -184,8 +188,9 @@ def fit_licences(docs: DataFrame) -> PipelineModel:
              for k, notice in enumerate(OTHER_NOTICES) for frame in FRAMES]
     rows += [(text.split(), 0.0, k % HELD_BACK == 0) for k, text in enumerate(ORDINARY)]
     known = spark.createDataFrame(rows, "words array<string>, label double, held_back boolean")
-    some = docs.select("doc_id", "text").where("text is not null").orderBy(
+    chosen = docs.where("text is not null").select("doc_id").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(OTHER_DOCUMENTS)
+    some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     every = [n for notices in NOTICES.values() for n in notices] + OTHER_NOTICES
     others = paragraphs(some).where(share_of_notice(F.col("words"), every) < 0.6).select(
         "words", F.lit(0.0), F.pmod(F.xxhash64("words"), F.lit(HELD_BACK)) == 0)

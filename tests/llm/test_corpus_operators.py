@@ -234,11 +234,14 @@ in the Software without restriction"""
  * the Free Software Foundation, either version 3 of the License, or
  */"""
     narrow = "The end.\n" + "\n".join("Released under the MIT License.".split())
-    rows = [(1, mit), (2, bsd), (3, gpl), (4, narrow), (4, narrow)]
+    ordinary = "we walked to the park and it rained all afternoon while the old dog slept " * 40
+    rows = [(1, mit), (2, bsd), (3, gpl), (4, narrow), (4, narrow), (5, ordinary),
+            (6, f"{ordinary} Released under the MIT License. {ordinary}")]
     found = licences.scan_licences(
         spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
-        (1, 2, "mit"), (2, 0, "bsd"), (3, 1, "gpl"), (4, 1, "mit"), (4, 1, "mit")]
+        (1, 2, "mit"), (2, 0, "bsd"), (3, 1, "gpl"), (4, 1, "mit"), (4, 1, "mit"),
+        (6, 0, "mit")]
 
 
 def test_notices_of_other_licences_are_unknown(spark, tables):
