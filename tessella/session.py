@@ -36,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tessella-checkpoints-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():  # Spark adds a folder of its own each time this is set
+        sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessella.functions import codecs
 from tessella.operators import archive, layout
 from tessella.plans import folder_jobs, store_jobs
-from tessella.session import read_table
+from tessella.session import checkpoint_root, read_table, work_dir
 from tessella.sources import tile_folders
 from tessella.sources.stores import VersionedTable
 
@@ -100,3 +100,9 @@ def test_jpeg_archive_payloads_decode_to_reported_size(spark, tables, scratch):
         assert bytes(r["payload"])[:3] == b"\xff\xd8\xff"
         assert (r["d"]["width"], r["d"]["height"]) == (r["width"], r["height"])
         assert r["channels"] in (1, 3)
+
+
+def test_work_folders_lie_side_by_side(spark):
+    """Each is as deep as the first, however many jobs a session runs."""
+    assert len({work_dir(spark, "job").count("/") for _ in range(5)}) == 1
+    assert len({checkpoint_root(spark) for _ in range(5)}) == 1
