@@ -6,10 +6,11 @@ Its possible readings form a lattice of letters; the best path, by the cost of t
 disguise and the likelihood of the letters under a character trigram model of the whole
 corpus, is read after the word. The restored text is scored by its strongest evidence:
 of the byte n-grams that set labelled toxic documents apart, the one with the highest odds.
-One insult is enough, however long the text is.
+One insult is enough, however long the text is. Other words are harmless now and then and tell a
+toxic text only by coming again and again, so n-grams that recur densely have odds of their own.
 
 Every word with a sign in it or a doubled letter is decoded, and so are letters and signs that
-stand alone in a row. The odds are learned from a sample of labelled
+stand alone in a row, and neighbouring words that are likelier one word. The odds are learned from a sample of labelled
 documents of bounded size; the character model counts every document.
 """
 
@@ -35,12 +36,20 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "
 SEPARATORS = "-._*"
 #: Costs, as negative logarithms, of leaving out a sign, and of repeating a letter once or more.
 LEFT_OUT, REPEATED = 12.0, 1.0
+#: Cost of putting a space inside a word.
+SPACED = 5.0
 #: Symbols of the character model: 0 ends a word, 1 to 26 are a to z, 27 is any other letter.
 SYMBOLS = 28
-#: Labelled documents that odds are learned from, at most, n-grams compared, and those kept.
-SAMPLED_LABELS, CANDIDATES, NGRAMS = 15_000, 200_000, 2000
+#: Labelled documents that odds are learned from, at most.
+SAMPLED_LABELS = 15_000
+#: N-grams are compared if at least 3 toxic documents have them, and one in so many does.
+RAREST = 200
+#: They are evidence if their log-likelihood ratio between toxic and clean documents is this high.
+LEAST_GAIN = 10.0
+#: An n-gram recurs densely if a text has it twice or more, and once in so many bytes.
+DENSE = 1000
 #: Documents with the usual share of toxic ones that are added to those seen with an n-gram.
-PRIOR_DOCUMENTS = 4
+PRIOR_DOCUMENTS = 1
 SIZES = (5, 6)
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -85,8 +94,13 @@ class Decoder:
         pairs = counts.sum(0)
         pair = (pairs + 20 * share) / (pairs.sum(1, keepdims=True) + 20)
         triple = (counts + 5 * pair) / (counts.sum(2, keepdims=True) + 5)
-        self.cost = (-np.log(triple)).tolist()
-        self.read = functools.lru_cache(maxsize=100_000)(self.best_reading)
+        self.costs = -np.log(triple)
+        self.cost = self.costs.tolist()
+        self.cached = functools.lru_cache(maxsize=100_000)(self.best_reading)
+
+    def read(self, word: str) -> str:
+        """The likeliest letters behind a lower-case word; kept for the next time if it's short."""
+        return self.cached(word) if len(word) <= 64 else self.best_reading(word)
 
     def options(self, sign: str, times: int) -> list[tuple[str, float]]:
         """What a run of one sign may stand for, with the cost of the disguise."""
@@ -100,27 +114,49 @@ class Decoder:
 
     def best_reading(self, word: str) -> str:
         """The likeliest letters behind a lower-case word."""
-        paths = {(0, 0): (0.0, "")}  # by the last two symbols
+        paths = {(0, 0): (0.0, None)}  # by the last two symbols: cost, and (path before, letters)
         for sign, run in groupby(word):
-            further: dict[tuple[int, int], tuple[float, str]] = {}
+            further: dict[tuple[int, int], tuple[float, tuple]] = {}
             for letters, channel in self.options(sign, len(list(run))):
-                for (a, b), (cost, text) in paths.items():
+                for (a, b), (cost, path) in paths.items():
                     cost += channel
                     for c in letters:
                         symbol = ord(c) - 96 if "a" <= c <= "z" else 27
                         cost += self.cost[a][b][symbol]
                         a, b = b, symbol
                     if (a, b) not in further or cost < further[a, b][0]:
-                        further[a, b] = (cost, text + letters)
+                        further[a, b] = (cost, (path, letters))
             paths = further
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        (a, b), (_, path) = min(paths.items(), key=lambda p: p[1][0] + self.cost[p[0][0]][p[0][1]][0])
+        read = []
+        while path:
+            path, letters = path
+            read.append(letters)
+        return "".join(reversed(read))
+
 
+def split_words(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                costs: np.ndarray) -> list[tuple[int, int]]:
+    """Where neighbouring words begin and end that are likelier one word with spaces in it.
 
-def disguised(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+    Leaving out a space changes the likelihood of the letters on its two sides alone.
+    """
+    symbols = np.concatenate([[0, 0], SYMBOL[data], [0, 0]])
+    at = np.flatnonzero(ends[:-1] + 1 == starts[1:])
+    a, b, c, d = (symbols[ends[at] + k] for k in (0, 1, 3, 4))
+    gain = costs[a, b, 0] + costs[b, 0, c] + costs[0, c, d] - costs[a, b, c] - costs[b, c, d]
+    at = at[(b > 0) & (c > 0) & (gain > SPACED)]
+    text = np.searchsorted(bounds, starts, side="right") if len(at) else starts
+    at = at[text[at] == text[at + 1]]
+    runs = np.split(at, np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else []
+    return [(int(starts[run[0]]), int(ends[run[-1] + 1])) for run in runs]
+
+
+def disguised(data: np.ndarray, bounds: np.ndarray, costs: np.ndarray) -> list[tuple[int, int]]:
     """Where words that may be disguised begin and end; letters spelled out count as one word.
 
-    These are words that have a letter and a sign, except for punctuation at their end, and words
-    with a doubled letter. Words without any letter are numbers or lines.
+    These are words that have a letter and a sign, except for punctuation at their end, words
+    with a doubled letter, and words split by spaces. Words without any letter are numbers or lines.
     """
     if len(data) < 3:
         return []
@@ -148,7 +184,8 @@ def disguised(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
             np.searchsorted(bounds, starts[a:b], side="right"))) + 1)
         words += [(int(starts[g[0]]), int(ends[g[-1]])) for g in groups
                   if len(g) >= 4 and letter[starts[g]].sum() >= 2]
-    return sorted(words)
+    words += split_words(data, bounds, starts, ends, costs)
+    return sorted(set(words), key=lambda word: (word[1], word[0]))
 
 
 def restored(data: np.ndarray, bounds: np.ndarray,
@@ -156,7 +193,7 @@ def restored(data: np.ndarray, bounds: np.ndarray,
     """The texts in lower case, with the best reading after each word that may be disguised."""
     low = LOWER[data]
     pieces, places, added, at = [], [], [0], 0
-    for start, end in disguised(data, bounds):
+    for start, end in disguised(data, bounds, decoder.costs):
         raw = low[start:end].tobytes()
         reading = decoder.read("".join(raw.decode(errors="ignore").split()).rstrip("!|+")).encode()
         if reading != raw:
@@ -187,7 +224,8 @@ def presences(data: np.ndarray, bounds: np.ndarray,
               known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Which n-grams each text has, once each: the texts' places and the hashes.
 
-    known: sorted hashes; only these are looked for, and given by their place in it.
+    known: sorted hashes; only these are looked for. An n-gram is then given by twice its place in
+    known, plus one if it recurs densely.
     """
     codes = np.concatenate([ngram_hashes(data, bounds, size) for size in SIZES])
     places = np.tile(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), len(SIZES))
@@ -203,20 +241,29 @@ def presences(data: np.ndarray, bounds: np.ndarray,
     codes, places = codes[keep], places[keep]
     order = np.lexsort((codes, places))
     codes, places = codes[order], places[order]
-    first = np.append(True, (codes[1:] != codes[:-1]) | (places[1:] != places[:-1]))[: len(codes)]
-    return places[first], codes[first]
+    first = np.flatnonzero(np.append(
+        True, (codes[1:] != codes[:-1]) | (places[1:] != places[:-1]))[: len(codes)])
+    times = np.diff(np.append(first, len(codes)))
+    codes, places = codes[first], places[first]
+    if known is None:
+        return places, codes
+    dense = (times > 1) & (times * DENSE >= np.diff(bounds)[places])
+    return places, 2 * codes.astype(np.int64) + dense
 
 
 @dataclass
 class ToxicityModel:
-    """The character model, the n-grams with their log-odds, and how odds become a score."""
+    """The character model, the n-grams with their log-odds, and how odds become a score.
+
+    odds has two numbers for each n-gram: for texts that have it now and then, and for those where it
+    recurs densely.
+    """
 
     counts: np.ndarray
     known: np.ndarray
     odds: np.ndarray
     usual: float
-    slope: float = 1.0
-    start: float = 0.0
+    line: tuple[np.ndarray, np.ndarray] = (np.zeros(1), np.zeros(1))
 
     @functools.cached_property
     def decoder(self) -> Decoder:
@@ -225,29 +272,41 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "decoder"}
 
+    def strongest(self, texts: pa.Array) -> np.ndarray:
+        """The highest log-odds of each text's n-grams."""
+        places, found = presences(*restored(*text_bytes(texts), self.decoder), self.known)
+        result = np.full(len(texts), self.usual)
+        np.maximum.at(result, places, self.odds[found])
+        return result
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        data, bounds = restored(*text_bytes(texts), self.decoder)
-        places, found = presences(data, bounds, self.known)
-        strongest = np.full(len(texts), self.usual)
-        np.maximum.at(strongest, places, self.odds[found.astype(int)])
-        return 1 / (1 + np.exp(-self.start - self.slope * strongest))
+        return np.interp(self.strongest(texts), *self.line)
+
 
+def calibration(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points of a line that rises with x and follows the share of y = 1: an isotonic regression.
 
-def calibration(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a lightly penalised logistic regression, by Newton's method."""
-    x, w = np.column_stack([x, np.ones(len(x))]), np.array([1.0, 0.0])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        spread = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
-        w = w + np.linalg.solve(spread, x.T @ (y - p) - 0.1 * (w - [1.0, 0.0]))
-    return float(w[0]), float(w[1])
+    Neighbouring values of x are pooled until their shares rise. Half a row of each kind is added to
+    a pool, so that few rows make no certainty.
+    """
+    values, place = np.unique(x, return_inverse=True)
+    n, ones = np.bincount(place), np.bincount(place, weights=y)
+    pools: list[tuple[float, float, float, float]] = []  # rows, those with y = 1, least and most x
+    for rows, found, low, high in zip(n, ones, values, values, strict=True):
+        while pools and pools[-1][1] * rows >= found * pools[-1][0]:
+            before = pools.pop()
+            rows, found, low = rows + before[0], found + before[1], before[2]
+        pools.append((rows, found, low, high))
+    rows, found, low, high = np.array(pools).T
+    share = np.maximum.accumulate((found + 0.5) / (rows + 1))
+    return np.column_stack([low, high]).ravel(), np.repeat(share, 2)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learns from all of docs how letters follow each other, and from labels what is toxic.
 
-    labels has doc_id and label (0 or 1). Without any toxic label every score is near 0.
+    labels has doc_id and label (0 or 1). Without any toxic label every score is 0.
     """
     ship_package(docs.sparkSession)
     counts = trigram_counts(docs)
@@ -262,47 +321,58 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)],
                                                  ["ngram", "n"])
 
+    totals = {r.label: r.n for r in sample.groupBy(F.col("label").cast("int").alias("label")).agg(
+        F.count("*").alias("n")).collect()}
+    toxic, clean = totals.get(1, 0), totals.get(0, 0)
     frequent = sample.where("label = 1").select("text").mapInArrow(
         count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n")).where(
-        "n >= 3").orderBy(F.desc("n"), "ngram").limit(CANDIDATES).toPandas()
+        F.col("n") >= max(3, toxic / RAREST)).select("ngram").toPandas()
     known = np.sort(frequent["ngram"].to_numpy(np.int64).view(np.uint64))
-
-    def find(known: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch):
-                    where, found = presences(*restored(*text_bytes(part.column(0)), none.decoder),
-                                             known)
-                    ends = np.searchsorted(where, np.arange(part.num_rows + 1)).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(
-                            found.astype(np.int32)))], ["label", "found"])
-        return run
-
-    each = sample.selectExpr("text", "cast(label as int) label").mapInArrow(
-        find(known), "label int, found array<int>")
-    totals = {r.label: r.n for r in each.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not len(known):
+    if not len(known):
         return none
-    parted = each.select("label", F.explode("found").alias("at")).groupBy("at").agg(
-        F.sum("label").alias("toxic"), F.count("*").alias("n")).toPandas()
-    with_it = np.zeros((2, len(known)))
-    with_it[:, parted["at"]] = parted["toxic"], parted["n"] - parted["toxic"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_it = np.zeros((2, 2 * len(known)), np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                where, found = presences(*restored(*text_bytes(part.column(0)), none.decoder), known)
+                label = part.column(1).to_numpy()[where]
+                for k in (0, 1):
+                    with_it[k] += np.bincount(found[label == k], minlength=2 * len(known))
+        seen = np.flatnonzero(with_it.any(0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(seen), pa.array(with_it[0, seen]), pa.array(with_it[1, seen])],
+            ["at", "clean", "toxic"])
+
+    labelled = sample.selectExpr("text", "cast(label as int) label")
+    parted = labelled.mapInArrow(find, "at bigint, clean bigint, toxic bigint").groupBy("at").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    with_it = np.zeros((2, 2 * len(known)))
+    with_it[:, parted["at"]] = parted["toxic"], parted["clean"]
     # Signed log-likelihood ratio of having the n-gram, against one share for both kinds.
     p, q = (with_it[0] + .1) / (toxic + .2), (with_it[1] + .1) / (clean + .2)
     both = (with_it.sum(0) + .2) / (toxic + clean + .4)
     gain = sum(n * (s * np.log(s / both) + (1 - s) * np.log((1 - s) / (1 - both)))
                for n, s in ((toxic, p), (clean, q)))
-    kept = np.sort(np.argsort(-np.where(p > q, gain, -1), kind="stable")[:NGRAMS])
+    telling = (p > q) & (gain >= LEAST_GAIN)
+    if not telling.any():
+        return none
     usual = toxic / (toxic + clean)
     share = (with_it[0] + PRIOR_DOCUMENTS * usual) / (with_it.sum(0) + PRIOR_DOCUMENTS)
-    odds = np.log(share / (1 - share))[kept]
-    model = ToxicityModel(counts, known[kept], odds, float(min(odds.min(), np.log(usual))))
-    rows = sample.selectExpr("text", "cast(label as int) label").mapInArrow(
-        find(model.known), "label int, found array<int>").select("label", "found").collect()
-    strongest = np.array([max(odds[r.found], default=model.usual) for r in rows])
-    model.slope, model.start = calibration(strongest, np.array([r.label for r in rows]))
+    odds = np.log(share / (1 - share))
+    least = float(min(odds[telling].min(), np.log(usual)))
+    kept = telling.reshape(-1, 2).any(1)
+    model = ToxicityModel(counts, known[kept], np.where(telling, odds, least).reshape(-1, 2)[
+        kept].ravel(), least)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(model.strongest(part.column(0))), part.column(1)], ["odds", "label"])
+
+    rows = labelled.mapInArrow(weigh, "odds double, label int").toPandas()
+    model.line = calibration(rows["odds"].to_numpy(), rows["label"].to_numpy())
     return model
 
 

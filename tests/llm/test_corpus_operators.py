@@ -282,13 +282,39 @@ def test_disguised_insults_are_scored_as_toxic(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet").selectExpr("doc_id", "toxic label")
     model = toxicity.fit_toxicity(spark.read.parquet(f"{tables}/documents.parquet"), labels)
     # Disguises of mild insults, made up for the test.
-    words = ["idiot", "id-iot", "st.up.id", "idi07", "iiddiioott", "m 0 r 0 n", "on"]
+    words = ["idiot", "id-iot", "st.up.id", "idi07", "iiddiioott", "m 0 r 0 n",
+             "id iot", "mo ron", "stu pid", "on"]
     rows = [(k, f"The and of {word} in the.") for k, word in enumerate(words)]
     found = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model)
     assert {words[r.doc_id]: r.score >= 0.7 for r in found.collect()} == {
         word: word != "on" for word in words}
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    languages = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
+    rows = toxicity.document_toxicity(spark, tables).where("held_out").join(languages, "doc_id").join(
+        spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").collect()
+    for lang in {r.lang for r in rows}:
+        toxic = [r.predicted for r in rows if r.lang == lang and r.toxic == 1]
+        clean = [r.predicted for r in rows if r.lang == lang and r.toxic == 0]
+        assert sum(toxic) >= 0.85 * len(toxic) and sum(clean) <= 0.05 * len(clean)
+
+
+def test_calibration_rises_with_the_share_of_labels():
+    x, y = np.array([0.0, 1, 1, 2, 3, 3, 3, 4]), np.array([0, 1, 0, 0, 1, 1, 1, 1])
+    scores = np.interp([-1, 0, 1, 2, 3, 4, 5], *toxicity.calibration(x, y))
+    assert (np.diff(scores) >= 0).all() and scores[2] == scores[3] == 1.5 / 4
+    assert scores[0] < 0.5 < scores[4]
+
+
+def test_very_long_words_are_read_in_time_that_grows_with_their_length(spark):
+    counts = np.ones((toxicity.SYMBOLS,) * 3)
+    began = time.monotonic()
+    assert len(toxicity.Decoder(counts).read("ab-" * 300_000)) == 600_000
+    assert time.monotonic() - began < 30
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for table in (docs, docs.limit(0)):
