@@ -149,6 +149,20 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
         k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def test_sent_shingles_stay_small_with_many_ranges(spark):
+    """Larger tables have more ranges; a shingle must not take more bytes for that."""
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    packed = F.expr("length(shingles) + length(docs) + length(several) + length(counted)")
+    few, many = (near_duplicates.shingle_shares(table, 5, n).agg(F.sum(packed)).first()[0]
+                 for n in (64, 4096))
+    assert many == few <= 8 * 296 * 400
+    counts = near_duplicates.shared_shingles(table.union(table.selectExpr(
+        "doc_id + 1000", "text || ' more'")), 5, 64)
+    assert {(r.doc_id % 1000, r.n_shared) for r in counts.collect()} == {(k, 296) for k in range(400)}
+
+
 @pytest.mark.parametrize("certainty,least", [(nearest_vectors.CERTAINTY, 0.9), (math.inf, 1)])
 def test_nearest_vectors_find_what_brute_force_finds(spark, certainty, least):
     rng = np.random.default_rng(2)
