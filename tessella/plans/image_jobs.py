@@ -89,7 +89,9 @@ def split_store_and_probe(images: DataFrame, store: str) -> DataFrame:
               .withColumn("grid_rows", F.lit(4)).withColumn("grid_cols", F.lit(4)))
     tiles = tiling.split(usable, images).select(
         "image_id", "zkey", "tile_row", "tile_col", F.col("pixels").alias("payload"))
-    cells = usable.select("image_id", F.expr("explode(sequence(0L, 15L)) zkey"))
+    sizes = images.groupBy("image_id").agg(F.max(F.length("pixels") / 16).cast("long").alias("n_bytes"))
+    cells = usable.join(sizes, "image_id").select(
+        "image_id", F.expr("explode(sequence(0L, 15L)) zkey"), "n_bytes")
     layout.write_ranges(tiles, store, keys=cells)
     back = spark.read.parquet(store).where(F.col("zkey") == 10)
     return back.select("image_id", n_bytes().alias("n_bytes"), md5_hex().alias("tile_md5"))
@@ -120,7 +122,8 @@ def split_images_to_archive(requests: DataFrame, images: DataFrame, root: str, n
         F.col("tile_width").alias("width"), F.col("tile_height").alias("height"),
         F.col("tile_channels").alias("channels"), "format", "payload")
     # Ranges are chosen from the grids alone, so each image is cut and each tile encoded once.
-    cells = tiling.grid_cells(checked.where(F.col("status") == "ok"))
+    cells = tiling.grid_cells(checked.where(F.col("status") == "ok")).withColumn(
+        "n_bytes", F.col("tile_width") * F.col("tile_height"))
     layout.write_ranges(encoded, f"{root}/archive", n, keys=cells)
     checked.unpersist()
     return spark.read.parquet(f"{root}/archive")
