@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.keys import md5_hex, n_bytes, valid_store_key, z_col, z_ranges, z_row
-from tessella.operators.layout import KEY, range_partition, ranges_for
+from tessella.operators.layout import KEY, range_partition
 from tessella.operators.putlog import parse_requests
 from tessella.session import read_table, work_dir
 from tessella.sources.tile_store import TileStore
@@ -77,8 +77,7 @@ def push_missing(tiles: DataFrame, store: TileStore) -> DataFrame:
 
 def write_clustered(tiles: DataFrame, store: TileStore, files: int | None = None) -> None:
     """Adds tiles in key ranges, a sorted file each: two at least, if there are two keys."""
-    n = max(2, files or ranges_for(tiles))
-    store.append(range_partition(tiles, n))
+    store.append(range_partition(tiles, files and max(2, files), least=2))
     index = store.index()
     if index.count() == 1 and (only := index.where("low < high").first()):
         # Nearly all rows share a key, so that sampling found no bound: cut after the first key.

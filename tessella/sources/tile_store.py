@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.keys import valid_store_key
-from tessella.operators.layout import KEY, range_partition, ranges_for
+from tessella.operators.layout import KEY, range_partition
 from tessella.session import list_names
 
 TILES = ("seq bigint, image_id string, zkey bigint, format string, put_at timestamp, "
@@ -187,7 +187,7 @@ class TileStore:
 
     def compact(self, files: int | None = None) -> Commit:
         """Rewrites the stored tiles as ``files`` key ranges, each a sorted file; rows stay the same."""
-        return self.rewrite(lambda tiles: range_partition(tiles, files or ranges_for(tiles)))
+        return self.rewrite(lambda tiles: range_partition(tiles, files))
 
     def rewrite(self, arrange: Callable[[DataFrame], DataFrame]) -> Commit:
         """Stores arrange(tiles) in place of the tiles; arrange must keep all rows.

@@ -49,6 +49,18 @@ def test_clustered_store_files_are_sorted_and_disjoint(spark, tables, scratch):
         assert hi1 < lo2
 
 
+def test_ranges_hold_about_as_many_bytes(spark):
+    """Few rows with most of the bytes: ranges of equal row counts would be far from equal."""
+    tiles = spark.range(4000).selectExpr(
+        "concat('i', id % 100 + 100) image_id", "id zkey",
+        "cast(repeat('x', if(id % 100 < 20, 2000, 20)) as binary) payload")
+    for frame, n in ((tiles, 5), (tiles.where("image_id = 'i100'"), 2)):
+        ranges = layout.range_partition(frame, n).selectExpr(
+            "spark_partition_id() part", "length(payload) size").groupBy("part").sum("size").collect()
+        sizes = [r[1] for r in ranges]
+        assert len(sizes) == n and max(sizes) < 1.5 * sum(sizes) / n
+
+
 def test_point_lookup_is_pushed_to_the_scan(spark, tables):
     plan = archive_jobs.lookup_tile_job(spark, tables, 10)._jdf.queryExecution().executedPlan()
     assert "PushedFilters: [IsNotNull(zkey), EqualTo(zkey,10)]" in plan.toString()
