@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessella.functions import codecs
 from tessella.functions.keys import file_stem, safe_folder_name
@@ -123,3 +124,32 @@ def test_repaired_splits_equal_their_sources(spark, data_root, folder, scratch):
     assert {(t.image_id, t.grid_rows, t.grid_cols, t.zkey) for t in aside} == damaged
     left_out = spark.read.parquet(f"{out}/unrepairable").collect()
     assert {tuple(s[:3]) for s in left_out} == stored.keys() - {e[:3] for e in expected}
+
+
+def test_images_stay_whole_when_a_join_turns_out_small(spark, scratch):
+    """Joins planned for large tables, of which Spark broadcasts one as it runs, tear no image."""
+    codecs.ensure_codecs(spark)
+    cell = F.floor(F.col("id") / 40)
+    row, col = F.floor(cell / 8).cast("int"), (cell % 8).cast("int")
+    size = {"grid_rows": 8, "grid_cols": 8, "width": 2, "height": 1, "channels": 1}
+    spark.range(40 * 64).select(
+        F.format_string("image-%02d", F.col("id") % 40).alias("image_id"), cell.alias("zkey"),
+        row.alias("tile_row"), col.alias("tile_col"), *[F.lit(n).alias(c) for c, n in size.items()],
+        F.lit("raw").alias("format"), F.encode(F.format_string("%d%d", row, col), "UTF-8").alias("payload")
+    ).repartition(8, "zkey").write.parquet(f"{scratch}/tiles")
+    tiles = spark.read.parquet(f"{scratch}/tiles")
+    pixels = "".join(f"{r}{c}" for r in range(8) for c in range(8)).encode()
+    expected = [(f"image-{i:02d}", "complete", 16, 8, 1, hashlib.md5(pixels).hexdigest()) for i in range(40)]
+    # As with large tables: joins are planned by sorting, and partitions aren't put together.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for build in (reassembly.reassemble, lambda t: reassembly.reassemble_to_files(t, f"{scratch}/images")):
+            rows = build(tiles).select("image_id", "status", "width", "height", "channels", "pixels_md5")
+            assert sorted(map(tuple, rows.collect())) == expected
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
