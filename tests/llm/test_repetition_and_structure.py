@@ -12,10 +12,11 @@ import random
 import re
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessella.llm import conversations, line_dedup, periodic_runs
+from tessella.llm import conversations, line_dedup, near_duplicates, periodic_runs
 from tests.helpers import duck, rows_of, sql_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,3 +187,25 @@ def test_one_very_long_conversation(spark):
     long = report.where("conv_id = 0").first()
     assert len(long.audit) >= 20_000 and long.duplicate == -(-20_000 // 3) - 2
     assert report.count() == 20_001
+
+
+def test_memory_of_sent_shingles_is_bounded():
+    """Four million shingles pass through a task that gathers only a part of them at once."""
+    import tracemalloc
+
+    class Docs:
+        def mapInArrow(self, send, schema):
+            return send(batches())
+
+    def batches():
+        rng = np.random.default_rng(5)
+        for k in range(20):
+            words = rng.integers(0, 2**16, 200_000, dtype=np.uint16).tobytes().hex(" ", 2)
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([words])], ["doc_id", "text"])
+
+    tracemalloc.start()
+    sent = sum(len(s.as_py()) // 4 for batch in near_duplicates.shingle_shares(Docs(), 5, 64)
+               for s in batch.column("shingles"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sent == 20 * (200_000 - 4) and peak < 150_000_000
