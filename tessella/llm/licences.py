@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,11 +101,17 @@ REACH = 32
 HELD_BACK = 4
 #: Least probability of some licence, least probability of a family, least share of its words.
 LICENCE, FAMILY, CONFIRMED = 0.5, 0.6, 0.85
+#: Adds the n-grams of 1 to 3 words; as SQL it takes less time than Spark ML's NGram.
+NGRAMS_SQL = """select *, concat(words,
+  transform(slice(words, 2, size(words)), (w, i) -> concat(words[i], ' ', w)),
+  transform(slice(words, 3, size(words)), (w, i) -> concat(words[i], ' ', words[i + 1], ' ', w))) ngrams
+from __THIS__"""
 
 
 def words_of(text: Column) -> Column:
     """Lower-case words without marks around them."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)|(?<=^|\s)[.-]+"),
+    # Looking ahead for a mark first spares most places the slow look behind.
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)|(?=[.-])(?<=^|\s)[.-]+"),
                     lambda w: w != "")
 
 
@@ -196,10 +202,7 @@ def fit_licences(docs: DataFrame) -> PipelineModel:
         "words", F.lit(0.0), F.pmod(F.xxhash64("words"), F.lit(HELD_BACK)) == 0)
     counted = [HashingTF(inputCol=c, outputCol=f"{c}_counts", numFeatures=1 << 14, binary=True)
                for c in ("ngrams",)]
-    steps = [NGram(n=2, inputCol="words", outputCol="pairs"),
-             NGram(n=3, inputCol="words", outputCol="triples"),
-             SQLTransformer(statement="select *, concat(words, pairs, triples) ngrams from __THIS__"),
-             *counted,
+    steps = [SQLTransformer(statement=NGRAMS_SQL), *counted,
              LogisticRegression(featuresCol="ngrams_counts", regParam=1e-3, maxIter=40,
                                 family="multinomial")]
     examples = known.union(others).coalesce(1).cache()
@@ -249,9 +252,11 @@ def scan_licences(docs: DataFrame, model: PipelineModel) -> DataFrame:
     scored = model.transform(paragraphs(docs)).select(
         "doc_id", "row", "paragraph", "last", "words", vector_to_array("probability").alias("p"),
         "slope", "start")
-    licence = 1 / (1 + F.exp(-F.col("start") - F.col("slope") * log_odds(F.col("p")[0])))
+    licence_from = lambda none: 1 / (1 + F.exp(-F.col("start") - F.col("slope") * log_odds(none)))
+    # As an argument the probability is worked out once for a passage, not at each place it stands.
+    likely = F.exists(F.array(F.col("p")[0]), lambda none: licence_from(none) >= LICENCE)
     named = F.slice("p", 2, len(NOTICES))
-    found = scored.withColumn("licence", licence).where(F.col("licence") >= LICENCE).select(
+    found = scored.where(likely).withColumn("licence", licence_from(F.col("p")[0])).select(
         "doc_id", "row", "paragraph", "last", "words", "licence",
         (F.col("licence") * F.array_max(named) / (1 - F.col("p")[0])).alias("likeliest"),
         F.get(F.array(*map(F.lit, NOTICES)), F.array_position(

@@ -269,6 +269,19 @@ def test_notices_of_other_licences_are_unknown(spark, tables):
     assert {r.doc_id: r.family for r in found} == {0: "unknown", 1: "unknown", 2: "proprietary"}
 
 
+def test_a_licence_scan_scores_each_passage_once(spark):
+    docs = spark.createDataFrame([(1, "We walked to the park.")], "doc_id long, text string")
+    scan = licences.scan_licences(docs, licences.fit_licences(docs))
+    plan = scan._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # One each for features, sums, probabilities and their array.
+    assert max(line.count("UDF(") for line in plan if "Filter" in line) == 4
+
+
+def test_words_of_licences_have_no_marks_around_them(spark):
+    texts = spark.createDataFrame([("-a- b.- .c d-e 2.0. -- (F.)",)], "text string")
+    assert texts.select(licences.words_of(F.col("text"))).first()[0] == ["a", "b", "c", "d-e", "2.0", "f"]
+
+
 def test_models_tell_held_out_labels(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     for query, label in ((quality_model.document_quality, "quality"),
