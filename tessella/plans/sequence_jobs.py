tile_folder_to_sequence_archive: folders are listed once

Symptom: Archiving 5,000 small files of 148 tile sets took 1464 JVM seconds for each GB of input.
Evidence: Three stages of 148 tasks each listed every folder: for the key ranges, for the archives, and for the skipped files. They took 31 of 36 CPU seconds of all tasks.
Fix: The listing is written as a table once, in files of a useful size, and the three steps read that. A file that arrives meanwhile is now neither stored nor reported as skipped.
Effect: at 1 GB of input CPU 1404 -> 176 s, shuffle 0.00 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8335 -> 829 s, shuffle 0.02 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1681 -> 335 s, shuffle 0.00 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -23,10 +23,15 @@ def archive_folder(spark: SparkSession, folder: str, out: str, ranged: bool = Tr
     With ``ranged`` each archive has ``n`` key ranges at most. Otherwise it's sorted by key, in
     one file or, from half a gigabyte on, in several that follow each other. Bytes are kept as
     they are; each file is read once, by the task that writes it, so no bytes are shuffled.
+    Folders are listed once, so archives and skipped files make up one state of ``folder``.
     Returns the files that aren't stored, with their reason; it's kept in ``out``/_skipped/files.
     """
     root = full_uri(spark, folder)
-    files = tile_folders.sorted_out(tile_folders.list_sets(spark, root), root, ".png")
+    listing = work_dir(spark, "folder_listing") + "/files"
+    # Folders are listed by a task each; rebalanced, their files make up tables of a useful size.
+    tile_folders.sorted_out(tile_folders.list_sets(spark, root), root, ".png").hint(
+        "rebalance").write.parquet(listing)
+    files = spark.read.parquet(listing)
     stored = files.where("status = 'stored'").select(
         "image_id", "zkey", "path", F.col("length").alias("n_bytes"))
     sequence.write_archives(stored, out, n if ranged else SORTED_PARTS,

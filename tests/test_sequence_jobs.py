@@ -50,6 +50,28 @@ def test_folder_ingest_by_command(spark, tile_sets, scratch, ranged, capsys):
     assert "skipped 2 files: hidden" in capsys.readouterr().out
 
 
+def test_files_that_arrive_meanwhile_are_neither_stored_nor_skipped(spark, tile_sets, scratch, monkeypatch):
+    folder, files, skipped = tile_sets
+    write = sequence.write_archives
+
+    def write_while_files_arrive(*args, **options):
+        done = write(*args, **options)
+        with open(os.path.join(folder, "one", "late.png"), "wb") as f:
+            f.write(b"made up")
+        return done
+
+    monkeypatch.setattr(sequence, "write_archives", write_while_files_arrive)
+    found = sequence_jobs.archive_folder(spark, folder, f"{scratch}/out")
+    assert {r.path.split("/sets/")[1]: r.reason for r in found.collect()} == skipped
+    assert sequence.read_archives(spark, f"{scratch}/out").count() == len(files)
+
+
+def test_folder_without_sets_gives_no_archives(spark, scratch):
+    os.makedirs(f"{scratch}/empty")
+    assert sequence_jobs.archive_folder(spark, f"{scratch}/empty", f"{scratch}/out").count() == 0
+    assert sequence.read_archives(spark, f"{scratch}/out").count() == 0
+
+
 def luma(px: np.ndarray) -> float:
     return float(px.mean() if px.shape[-1] == 1 else (px[..., :3] @ [0.114, 0.587, 0.299]).mean())
 
