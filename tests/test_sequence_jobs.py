@@ -11,7 +11,7 @@ import pytest
 from tessella import ingest
 from tessella.plans import sequence_jobs
 from tessella.session import read_table
-from tessella.sources import sequence
+from tessella.sources import sequence, tile_folders
 
 from .independent_codecs import lzf_decompress, png_decode
 
@@ -66,6 +66,19 @@ def test_files_that_arrive_meanwhile_are_neither_stored_nor_skipped(spark, tile_
     assert sequence.read_archives(spark, f"{scratch}/out").count() == len(files)
 
 
+def test_every_file_of_a_set_is_listed_but_checksums(spark, scratch):
+    sizes = {"a/1_x.png": 3, "a/.hidden": 1, "a/sub/deep/2_x.png": 5, "a/sub/empty": 0, "3_x.png": 2}
+    for name, size in (sizes | {"a/.1_x.png.crc": 8, "a/sub/deep/.2_x.png.crc": 8}).items():
+        os.makedirs(os.path.dirname(f"{scratch}/sets/{name}"), exist_ok=True)
+        with open(f"{scratch}/sets/{name}", "wb") as f:
+            f.write(b"-" * size)
+    os.makedirs(f"{scratch}/sets/no files")
+    os.symlink(f"{scratch}/sets/a/sub", f"{scratch}/sets/linked")
+    found = {r.path.split("/sets/")[1]: r.length for r in tile_folders.list_sets(
+        spark, f"file:{scratch}/sets").collect()}
+    assert found == sizes | {"linked/deep/2_x.png": 5, "linked/empty": 0}
+
+
 def test_folder_without_sets_gives_no_archives(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     assert sequence_jobs.archive_folder(spark, f"{scratch}/empty", f"{scratch}/out").count() == 0
